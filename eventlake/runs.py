@@ -9,7 +9,7 @@ they wrote, read back from storage.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from eventlake.functions.parsing import date_path, event_date
 from eventlake.operators.basic import conform_schema, filter_event_date, filter_event_type, flatten_structs
 from eventlake.operators.dedupe import latest_version
 from eventlake.operators.typed import typed_events
-from eventlake.plans import loads
+from eventlake.plans import analytics, audits, loads
 from eventlake.registry import Registry
-from eventlake.sources.storage import read_table, scratch_dir
+from eventlake.sources.storage import NO_MARKERS, read_table, scratch_dir
 
 # The daily run used by the busy-day jobs below: the log's busiest date.
 BUSY_DAY = date(2024, 3, 29)
@@ -159,3 +159,182 @@ def load_date_all_types_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         part = n.select(F.lit(domain).alias("domain"), F.lit(event_type).alias("event_type"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+# --- audits --------------------------------------------------------------------
+
+# The cutoff of the incremental jobs: rows received from this instant on are new.
+INCREMENTAL_CUTOFF = datetime(2024, 4, 10, tzinfo=timezone.utc)
+
+
+def slice_counts_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows into and out of de-duplication per slice."""
+    return audits.slice_counts(_events(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def load_reconciliation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row of a full backfill accounted for."""
+    return audits.load_reconciliation(_events(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def late_arrivals_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per event date that arrived after the day was over."""
+    return audits.late_arrivals(_events(spark, tables_dir))
+
+
+def slices_touched_since_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slices an incremental load after the cutoff must rewrite."""
+    return audits.slices_touched_since(_events(spark, tables_dir), _registry(spark, tables_dir), INCREMENTAL_CUTOFF)
+
+
+def version_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events delivered more than once and their versions."""
+    return audits.version_report(_events(spark, tables_dir))
+
+
+def exact_duplicate_rows_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeats and redeliveries of raw events."""
+    return audits.exact_duplicate_rows(_events(spark, tables_dir))
+
+
+def tied_versions_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose latest versions tie on timestamp but differ in payload."""
+    return audits.tied_versions(_events(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def cross_slice_event_ids_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events with a current row in more than one slice."""
+    return audits.cross_slice_event_ids(_events(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def orphan_landed_slices_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed slices the current log has no rows for."""
+    landed = {
+        "account": read_table(spark, tables_dir, "landed_account"),
+        "transaction": read_table(spark, tables_dir, "landed_transaction"),
+    }
+    return audits.orphan_landed_slices(_events(spark, tables_dir), _registry(spark, tables_dir), landed)
+
+
+def store_drift_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differences between the landed account table and a fresh load of its slices."""
+    landed = read_table(spark, tables_dir, "landed_account")
+    return audits.store_drift(_events(spark, tables_dir), _registry(spark, tables_dir), landed, "account")
+
+
+def quarantine_invalid_events_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows no loader can place, written with their payload to a quarantine table."""
+    registry = _registry(spark, tables_dir)
+    folder = scratch_dir(spark, "quarantine") + "/invalid_events"
+    bad = audits.quarantine_invalid_events(_events(spark, tables_dir), registry)
+    bad.write.mode("overwrite").options(**NO_MARKERS).parquet(folder)
+    return spark.read.parquet(folder).select("event_id", "timestamp", "domain", "event_type", "received_at", "reason")
+
+
+def cast_failure_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw values that become null when typed, per domain and column."""
+    return audits.cast_failure_report(_events(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def timestamp_quality_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forms of event time text and how many shift date when read as an instant."""
+    return audits.timestamp_quality_report(_events(spark, tables_dir))
+
+
+def domain_type_mismatches_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unregistered domain and type pairs with their normalised match."""
+    return audits.domain_type_mismatches(spark, _events(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def event_log_profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts, distinct counts and length range of every raw text column."""
+    return audits.event_log_profile(_events(spark, tables_dir))
+
+
+# --- analytics -----------------------------------------------------------------
+
+
+def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.current_rows(_events(spark, tables_dir), _registry(spark, tables_dir), "transaction")
+
+
+def daily_payment_totals_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily count and total of current payments per payment type."""
+    return analytics.daily_payment_totals(_payments(spark, tables_dir))
+
+
+def account_current_status_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's current status."""
+    return analytics.account_current_status(_events(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def status_transition_counts_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each status transition among current status changes."""
+    registry = _registry(spark, tables_dir)
+    changes = analytics.current_rows(_events(spark, tables_dir), registry, "account", ["status-change"])
+    return analytics.status_transition_counts(changes)
+
+
+def invalid_status_transitions_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current account events that break their type's status rules."""
+    registry = _registry(spark, tables_dir)
+    return analytics.invalid_status_transitions(analytics.current_rows(_events(spark, tables_dir), registry, "account"))
+
+
+def hot_accounts_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten busiest payment accounts per day."""
+    return analytics.hot_accounts_daily(_payments(spark, tables_dir))
+
+
+def account_payment_flows_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments and amount per paying and receiving account pair."""
+    return analytics.account_payment_flows(_payments(spark, tables_dir))
+
+
+def account_net_flow_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received, paid and net money per account."""
+    return analytics.account_net_flow(_payments(spark, tables_dir))
+
+
+def approx_distinct_accounts_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct accounts per day."""
+    return analytics.approx_distinct_accounts_daily(_events(spark, tables_dir))
+
+
+def approx_amount_quantiles_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated amount quantiles per payment type."""
+    return analytics.approx_amount_quantiles(_payments(spark, tables_dir))
+
+
+def approx_heavy_accounts_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts owning at least one percent of all events."""
+    return analytics.approx_heavy_accounts(_events(spark, tables_dir))
+
+
+# Seed of the inspection sample, so that reruns show the same rows.
+SAMPLE_SEED = 20240329
+
+
+def sample_slices_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable one-percent sample of the current payment table."""
+    key = ["event_type", "year", "month", "day", "event_id"]
+    return analytics.sample_rows(_payments(spark, tables_dir), 0.01, SAMPLE_SEED, key)
+
+
+def payment_amount_anomalies_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robust score of each current payment's amount against its account's history."""
+    return analytics.payment_amount_anomalies(_payments(spark, tables_dir))
+
+
+def daily_volume_forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next week's daily event counts per event type, from the loaded history."""
+    registry = _registry(spark, tables_dir)
+    events = _events(spark, tables_dir)
+    history = None
+    for name in registry.domains:
+        rows = analytics.current_rows(events, registry, name)
+        part = rows.groupBy("event_type", F.make_date("year", "month", "day").alias("event_date")).agg(
+            F.count(F.lit(1)).alias("events")
+        )
+        history = part if history is None else history.unionByName(part)
+    return analytics.daily_volume_forecast(history)
