@@ -18,8 +18,9 @@ from eventlake.functions.parsing import date_path, event_date
 from eventlake.operators.basic import conform_schema, filter_event_date, filter_event_type, flatten_structs
 from eventlake.operators.dedupe import latest_version
 from eventlake.operators.typed import typed_events
-from eventlake.plans import analytics, audits, loads
+from eventlake.plans import analytics, audits, ingest, loads
 from eventlake.registry import Registry
+from eventlake.sources import json_lines
 from eventlake.sources.storage import NO_MARKERS, read_table, scratch_dir
 
 # The daily run used by the busy-day jobs below: the log's busiest date.
@@ -338,3 +339,41 @@ def daily_volume_forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame
         )
         history = part if history is None else history.unionByName(part)
     return analytics.daily_volume_forecast(history)
+
+
+# --- delivered JSON lines ------------------------------------------------------
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "raw_lines")
+
+
+def scan_event_log_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered line parsed with the declared schema; non-objects kept as corrupt records."""
+    return json_lines.scan_lines(_lines(spark, tables_dir), _registry(spark, tables_dir)).drop("file_name", "line_no")
+
+
+def quarantine_corrupt_lines_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines that are not a JSON object, written to a quarantine folder, with the reason."""
+    folder = scratch_dir(spark, "quarantine") + "/lines"
+    ingest.quarantine_lines(_lines(spark, tables_dir), folder)
+    return spark.read.parquet(folder).select("line_id", "file_name", "line_no", "line", "problem")
+
+
+def json_schema_inference_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inferred type and line count of every field path in the delivered lines."""
+    return json_lines.infer_field_types(_lines(spark, tables_dir))
+
+
+def schema_drift_fields_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unregistered keys in delivered lines and registered payload keys they omit."""
+    return json_lines.schema_drift(_lines(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def backfill_all_from_json_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-to-end load of delivered lines into both domain tables; the transaction table."""
+    registry = _registry(spark, tables_dir)
+    base = scratch_dir(spark, "from-json")
+    roots = {name: f"{base}/{name}" for name in registry.domains}
+    result = ingest.backfill_all_from_lines(spark, _lines(spark, tables_dir), registry, roots, f"{base}/staged")
+    return loads.read_domain_table(spark, registry, "transaction", result.loads["transaction"].root)
