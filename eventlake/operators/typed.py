@@ -51,11 +51,14 @@ def domain_rows(
     domain: str,
     event_types: Sequence[str] | None = None,
     hourly: bool = False,
+    keep_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Typed rows of one domain with their event date (and hour) attached.
 
     Rows keep their versions and repeats; rows without an event date keep a
-    null date so callers can count them before dropping them.
+    null date so callers can count them before dropping them.  Top-level
+    input columns named in ``keep_columns`` (such as ``received_at``) are
+    carried through after the date.
     """
     d = registry.domain(domain)
     q = qualifying_events(events, registry, domain, event_types).withColumn(EVENT_DATE, event_date("timestamp"))
@@ -63,7 +66,7 @@ def domain_rows(
     if hourly:
         q = q.withColumn(EVENT_HOUR, event_hour("timestamp"))
         keep.append(EVENT_HOUR)
-    return typed_events(q, d, keep=keep)
+    return typed_events(q, d, keep=keep + list(keep_columns))
 
 
 def slice_rows(typed: DataFrame, hourly: bool = False) -> DataFrame:

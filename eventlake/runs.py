@@ -18,10 +18,10 @@ from eventlake.functions.parsing import date_path, event_date
 from eventlake.operators.basic import conform_schema, filter_event_date, filter_event_type, flatten_structs
 from eventlake.operators.dedupe import latest_version
 from eventlake.operators.typed import typed_events
-from eventlake.plans import analytics, audits, ingest, loads
+from eventlake.plans import analytics, audits, incremental, ingest, loads, requests, warehouse
 from eventlake.registry import Registry
-from eventlake.sources import json_lines
-from eventlake.sources.storage import NO_MARKERS, read_table, scratch_dir
+from eventlake.sources import json_lines, sinks
+from eventlake.sources.storage import NO_MARKERS, read_table, scratch_dir, write_slices
 
 # The daily run used by the busy-day jobs below: the log's busiest date.
 BUSY_DAY = date(2024, 3, 29)
@@ -377,3 +377,127 @@ def backfill_all_from_json_run(spark: SparkSession, tables_dir: str) -> DataFram
     roots = {name: f"{base}/{name}" for name in registry.domains}
     result = ingest.backfill_all_from_lines(spark, _lines(spark, tables_dir), registry, roots, f"{base}/staged")
     return loads.read_domain_table(spark, registry, "transaction", result.loads["transaction"].root)
+
+
+# --- incremental loads, requests and the warehouse ------------------------------
+
+
+def _stored_table(spark: SparkSession, tables_dir: str, name: str, domain: str, root: str) -> str:
+    """Copy a stored domain table into a partitioned root this run may rewrite."""
+    registry = _registry(spark, tables_dir)
+    cols = loads.table_columns(registry, domain)
+    write_slices(read_table(spark, tables_dir, name).select(*cols), root)
+    return root
+
+
+def incremental_slice_merge_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge account rows received since the cutoff into the stored account table."""
+    registry = _registry(spark, tables_dir)
+    base = scratch_dir(spark, "merge")
+    root = _stored_table(spark, tables_dir, "landed_account", "account", f"{base}/account")
+    batch = incremental.slice_form(
+        incremental.batch_rows(_events(spark, tables_dir), registry, "account", received_from=INCREMENTAL_CUTOFF)
+    )
+    incremental.merge_into_slices(spark, registry, "account", root, batch, f"{base}/staging")
+    return loads.read_domain_table(spark, registry, "account", root)
+
+
+def upsert_by_event_id_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert account rows received since the cutoff, one row per event_id across slices."""
+    registry = _registry(spark, tables_dir)
+    base = scratch_dir(spark, "upsert")
+    root = _stored_table(spark, tables_dir, "landed_account", "account", f"{base}/account")
+    batch = incremental.slice_form(
+        incremental.batch_rows(_events(spark, tables_dir), registry, "account", received_from=INCREMENTAL_CUTOFF)
+    )
+    incremental.upsert_by_event_id(spark, registry, "account", root, batch, f"{base}/staging")
+    return loads.read_domain_table(spark, registry, "account", root)
+
+
+def reload_late_slices_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload every earlier slice that received rows since the last daily run."""
+    registry = _registry(spark, tables_dir)
+    events = _events(spark, tables_dir)
+    roots = _roots(spark, "reload", registry)
+    out = None
+    for domain in registry.domains:
+        late = incremental.late_slices(events, registry, domain, INCREMENTAL_CUTOFF)
+        incremental.reload_slices(spark, events, registry, domain, roots[domain], late)
+        table = loads.read_domain_table(spark, registry, domain, roots[domain])
+        counts = table.groupBy("event_type", F.make_date("year", "month", "day").alias("event_date")).agg(
+            F.count(F.lit(1)).alias("rows")
+        )
+        part = late.join(counts, on=["event_type", "event_date"], how="left").select(
+            F.lit(domain).alias("domain"), "event_type", "event_date", F.coalesce("rows", F.lit(0)).alias("rows"), "late_rows"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def resume_backfill_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resume the interrupted backfill its journal describes; the slices it wrote."""
+    registry = _registry(spark, tables_dir)
+    base = scratch_dir(spark, "resume")
+    journal = f"{base}/journal"
+    read_table(spark, tables_dir, "load_journal").write.options(**NO_MARKERS).parquet(journal)
+    roots = {name: f"{base}/{name}" for name in registry.domains}
+    return incremental.resume_backfill(spark, _events(spark, tables_dir), registry, journal, roots)
+
+
+def validate_load_request_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each load request checked, with the first problem found."""
+    checked = requests.validate_requests(read_table(spark, tables_dir, "load_requests"), _registry(spark, tables_dir))
+    return checked.select("request_id", "valid", "problem")
+
+
+def run_load_requests_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every load request run against the log, invalid ones skipped."""
+    registry = _registry(spark, tables_dir)
+    roots = _roots(spark, "requests", registry)
+    return requests.run_requests(
+        spark, read_table(spark, tables_dir, "load_requests"), _events(spark, tables_dir), registry, roots
+    )
+
+
+def publish_warehouse_tables_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored tables written as domain roots and registered in the catalog by name."""
+    registry = _registry(spark, tables_dir)
+    base = scratch_dir(spark, "warehouse")
+    database = "eventlake_" + base.rsplit("-", 1)[-1]
+    tables = {}
+    for domain, name in (("account", "landed_account"), ("transaction", "landed_transaction")):
+        root = _stored_table(spark, tables_dir, name, domain, f"{base}/{domain}")
+        tables[domain] = warehouse.register_table(
+            spark, database, domain, root, registry.domain(domain).flat_schema()
+        )
+    return warehouse.slice_counts_by_name(spark, tables)
+
+
+def sink_parquet_overwrite_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored account table written twice to one folder; the folder read back."""
+    folder = scratch_dir(spark, "parquet") + "/account"
+    table = read_table(spark, tables_dir, "landed_account")
+    sinks.write_parquet_overwrite(table, folder)
+    sinks.write_parquet_overwrite(table, folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
+def sink_event_log_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored account table written out as a raw JSON Lines log; its lines."""
+    registry = _registry(spark, tables_dir)
+    folder = scratch_dir(spark, "event-log") + "/account"
+    payload = list(registry.domain("account").payload_fields)
+    sinks.write_event_log(read_table(spark, tables_dir, "landed_account"), folder, payload)
+    return sinks.read_event_log_lines(spark, folder)
+
+
+# The week the range scan reads back.
+SCAN_START, SCAN_END = date(2024, 3, 1), date(2024, 3, 7)
+
+
+def scan_partitioned_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A week of status changes read back from the partitioned account table."""
+    registry = _registry(spark, tables_dir)
+    root = _stored_table(spark, tables_dir, "landed_account", "account", scratch_dir(spark, "scan") + "/account")
+    table = loads.read_domain_table(spark, registry, "account", root)
+    return sinks.scan_range(table, "status-change", SCAN_START, SCAN_END)
