@@ -18,7 +18,7 @@ from eventlake.functions.parsing import date_path, event_date
 from eventlake.operators.basic import conform_schema, filter_event_date, filter_event_type, flatten_structs
 from eventlake.operators.dedupe import latest_version
 from eventlake.operators.typed import typed_events
-from eventlake.plans import analytics, audits, incremental, ingest, loads, requests, warehouse
+from eventlake.plans import analytics, audits, incremental, ingest, loads, requests, synthetic, warehouse
 from eventlake.registry import Registry
 from eventlake.sources import json_lines, sinks
 from eventlake.sources.storage import NO_MARKERS, read_table, scratch_dir, write_slices
@@ -501,3 +501,70 @@ def scan_partitioned_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _stored_table(spark, tables_dir, "landed_account", "account", scratch_dir(spark, "scan") + "/account")
     table = loads.read_domain_table(spark, registry, "account", root)
     return sinks.scan_range(table, "status-change", SCAN_START, SCAN_END)
+
+
+# --- synthetic logs -------------------------------------------------------------
+
+# The demo log: seed, number of events and first day.
+DEMO_SEED, DEMO_EVENTS, DEMO_START = 123, 10_000, date(2024, 10, 10)
+
+
+def generate_envelopes_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded event envelopes of the demo log, typed by the registry."""
+    return synthetic.envelopes(spark, _registry(spark, tables_dir), DEMO_SEED, DEMO_EVENTS)
+
+
+def generate_timeline_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps and times of the demo log's events."""
+    env = synthetic.envelopes(spark, _registry(spark, tables_dir), DEMO_SEED, DEMO_EVENTS)
+    start = datetime(DEMO_START.year, DEMO_START.month, DEMO_START.day, tzinfo=timezone.utc)
+    return synthetic.timeline(env, DEMO_SEED, start).select("row_id", "gap_seconds", "timestamp")
+
+
+def generate_account_payloads_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads of the demo log's account events."""
+    return synthetic.account_payloads(spark, _registry(spark, tables_dir), DEMO_SEED, DEMO_EVENTS)
+
+
+def generate_transaction_payloads_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads of the demo log's payment events."""
+    return synthetic.transaction_payloads(spark, _registry(spark, tables_dir), DEMO_SEED, DEMO_EVENTS)
+
+
+def _read_generated(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten_structs(spark.read.schema(synthetic.generated_schema()).json(folder))
+
+
+def generate_event_log_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The demo log written as JSON Lines, read back flattened."""
+    folder = scratch_dir(spark, "generated") + "/raw_events"
+    lines = synthetic.event_lines(spark, _registry(spark, tables_dir), DEMO_SEED, DEMO_EVENTS, DEMO_START)
+    synthetic.write_event_log(lines, folder)
+    return _read_generated(spark, folder)
+
+
+def generate_and_backfill_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The end-to-end demo: generate the log, then backfill both domain tables from it."""
+    registry = _registry(spark, tables_dir)
+    base = scratch_dir(spark, "demo")
+    folder = f"{base}/raw_events"
+    synthetic.write_event_log(synthetic.event_lines(spark, registry, DEMO_SEED, DEMO_EVENTS, DEMO_START), folder)
+    events = spark.read.schema(registry.raw_schema()).json(folder)
+    results = loads.backfill_all(events, registry, {name: f"{base}/{name}" for name in registry.domains})
+    reports = [loads.slice_report(spark, registry, r) for r in results.values()]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def append_event_log_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The demo log written, then a second batch appended continuing rows and times."""
+    registry = _registry(spark, tables_dir)
+    folder = scratch_dir(spark, "appended") + "/raw_events"
+    synthetic.write_event_log(synthetic.event_lines(spark, registry, DEMO_SEED, DEMO_EVENTS, DEMO_START), folder)
+    last = spark.read.schema(synthetic.generated_schema()).json(folder).agg(F.max("timestamp")).collect()[0][0]
+    last_time = datetime.fromisoformat(last).replace(tzinfo=timezone.utc)
+    more = synthetic.event_lines(spark, registry, DEMO_SEED, DEMO_EVENTS, DEMO_START, DEMO_EVENTS, last_time)
+    synthetic.write_event_log(more, folder, mode="append")
+    return spark.read.schema(synthetic.generated_schema()).json(folder).select("event_id", "timestamp", "domain", "event_type")
