@@ -22,6 +22,7 @@ from eventlake.plans import analytics, audits, incremental, ingest, loads, reque
 from eventlake.registry import Registry
 from eventlake.sources import json_lines, sinks
 from eventlake.sources.storage import NO_MARKERS, read_table, scratch_dir, write_slices
+from eventlake.streaming import lateness
 
 # The daily run used by the busy-day jobs below: the log's busiest date.
 BUSY_DAY = date(2024, 3, 29)
@@ -568,3 +569,13 @@ def append_event_log_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     more = synthetic.event_lines(spark, registry, DEMO_SEED, DEMO_EVENTS, DEMO_START, DEMO_EVENTS, last_time)
     synthetic.write_event_log(more, folder, mode="append")
     return spark.read.schema(synthetic.generated_schema()).json(folder).select("event_id", "timestamp", "domain", "event_type")
+
+
+# --- lateness ---------------------------------------------------------------------
+
+
+def stream_late_rows_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that arrived more than a day behind the stream's high mark, written to a side table."""
+    folder = scratch_dir(spark, "late-rows") + "/late"
+    lateness.late_rows(_events(spark, tables_dir)).write.mode("overwrite").options(**NO_MARKERS).parquet(folder)
+    return spark.read.parquet(folder)
