@@ -18,7 +18,7 @@ from eventlake.functions.parsing import date_path, event_date
 from eventlake.operators.basic import conform_schema, filter_event_date, filter_event_type, flatten_structs
 from eventlake.operators.dedupe import latest_version
 from eventlake.operators.typed import typed_events
-from eventlake.plans import analytics, audits, incremental, ingest, loads, requests, synthetic, warehouse
+from eventlake.plans import analytics, audits, graph, incremental, ingest, loads, requests, synthetic, warehouse
 from eventlake.registry import Registry
 from eventlake.sources import json_lines, sinks
 from eventlake.sources.storage import NO_MARKERS, read_table, scratch_dir, write_slices
@@ -579,3 +579,8 @@ def stream_late_rows_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "late-rows") + "/late"
     lateness.late_rows(_events(spark, tables_dir)).write.mode("overwrite").options(**NO_MARKERS).parquet(folder)
     return spark.read.parquet(folder)
+
+
+def payment_account_components_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts linked by current payments, labelled by their component's smallest account id."""
+    return graph.connected_components(graph.payment_links(_payments(spark, tables_dir)))
