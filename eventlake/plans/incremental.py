@@ -22,7 +22,7 @@ from eventlake.operators.dedupe import latest_version
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
 from eventlake.plans.loads import MAX_BROADCAST_SLICES, read_domain_table
 from eventlake.registry import Registry
-from eventlake.sources.storage import NO_MARKERS, SLICE_COLUMNS, overwrite_slice, write_slices
+from eventlake.sources.storage import NO_MARKERS, SLICE_COLUMNS, empty_slice, write_slices
 
 SLICE_KEY = list(SLICE_COLUMNS)
 
@@ -56,7 +56,7 @@ def _swap_in(spark: SparkSession, content: DataFrame, root: str, staging: str, t
     present = set(_slice_list(staged))
     for y, m, d, t in touched:
         if (y, m, d, t) not in present:
-            overwrite_slice(staged.limit(0), root, t, date(y, m, d))
+            empty_slice(spark, staged, root, t, date(y, m, d))
 
 
 def batch_rows(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventlake.operators.typed import domain_rows, slice_rows
 from eventlake.plans.loads import MAX_BROADCAST_SLICES
 from eventlake.registry import Registry
-from eventlake.sources.storage import SLICE_COLUMNS, overwrite_slice, write_slices
+from eventlake.sources.storage import SLICE_COLUMNS, empty_slice, write_slices
 
 # A load date: year-month-day with dashes, month and day of one or two digits.
 LOAD_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
@@ -86,7 +86,7 @@ def run_requests(
         if len(empties) > MAX_BROADCAST_SLICES:
             raise ValueError("too many daily requests for empty dates")
         for r in empties:
-            overwrite_slice(current.limit(0), roots[domain], r.event_type, date(r.year, r.month, r.day))
+            empty_slice(spark, current, roots[domain], r.event_type, date(r.year, r.month, r.day))
         per_slice.append(counts)
     slices = per_slice[0]
     for s in per_slice[1:]:

@@ -83,7 +83,8 @@ def _read_schema(flat: StructType, slice_columns: Sequence[str]) -> StructType:
     return StructType(data + parts)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the cluster's file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -102,7 +103,7 @@ def read_slices(
     """
     schema = _read_schema(flat, slice_columns)
     order = [f.name for f in table_schema(flat, slice_columns).fields]
-    if not _path_exists(spark, root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema).select(*order)
     return spark.read.schema(schema).option("basePath", root).parquet(root).select(*order)
 
@@ -137,6 +138,12 @@ def overwrite_slice(
     data.write.mode("overwrite").options(**NO_MARKERS).parquet(slice_path(root, event_type, day, hour))
 
 
+def empty_slice(spark: SparkSession, df: DataFrame, root: str, event_type: str, day: date) -> None:
+    """Empty one slice if it holds anything; a slice with no folder is already empty."""
+    if path_exists(spark, slice_path(root, event_type, day)):
+        overwrite_slice(df.limit(0), root, event_type, day)
+
+
 def slices_frame(spark: SparkSession, slices: Iterable[tuple]) -> DataFrame:
     """Small DataFrame of (event_type, year, month, day) slice keys."""
     rows = [(t, d.year, d.month, d.day) for t, d in slices]
