@@ -54,7 +54,7 @@ def event_date(ts_text: Column | str) -> Column:
 def event_hour(ts_text: Column | str) -> Column:
     """Hour of day (0-23) written after the leading date, else null."""
     t = _col(ts_text)
-    hour = F.substring(t, 12, 2).cast("int")
+    hour = F.substring(t, 12, 2).try_cast("int")
     return F.when(t.rlike(HOUR_PREFIX) & event_date(t).isNotNull() & (hour <= 23), hour)
 
 

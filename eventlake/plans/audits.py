@@ -38,11 +38,6 @@ def loadable(events: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
-def _id_groups(event_id: Column) -> Column:
-    """Distinct ids with all nulls counted as one id."""
-    return F.count_distinct(event_id) + F.max(F.when(event_id.isNull(), 1).otherwise(0))
-
-
 def slice_counts(events: DataFrame, registry: Registry) -> DataFrame:
     """Per slice: rows going into de-duplication and rows kept (one per event_id)."""
     per_id = loadable(events, registry).groupBy("domain", "event_type", EVENT_DATE, "event_id").agg(

@@ -166,9 +166,7 @@ def late_slices(
     Columns: event_type, event_date, late_rows.
     """
     run = _instant(last_run)
-    run_day = F.to_date(F.date_format(run, "yyyy-MM-dd")) if not isinstance(last_run, datetime) else F.lit(
-        last_run.date()
-    )
+    run_day = F.date_from_unix_date(F.floor(F.unix_seconds(run) / F.lit(86400)).cast("int"))
     typed = batch_rows(events, registry, domain)
     late = F.col("received_at") >= run
     return (

@@ -150,8 +150,3 @@ class Registry:
         return StructType(
             [StructField(n, StringType()) for n in ENVELOPE] + [StructField("data", self.raw_payload_schema())]
         )
-
-
-def load_registry(spark: SparkSession, kinds: DataFrame | None = None) -> Registry:
-    """Registry from a registry table when given, else the built-in five types."""
-    return Registry.from_table(kinds) if kinds is not None else Registry.default()

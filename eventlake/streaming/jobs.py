@@ -24,7 +24,7 @@ from eventlake.operators.typed import EVENT_DATE, domain_rows
 from eventlake.plans.audits import loadable, quarantine_invalid_events
 from eventlake.plans.incremental import merge_into_slices, slice_form
 from eventlake.registry import Registry
-from eventlake.sources.json_lines import corrupt_lines, events_from_lines
+from eventlake.sources.json_lines import corrupt_lines, scan_lines
 from eventlake.sources.storage import NO_MARKERS
 from eventlake.streaming.lateness import flag_late, hour_start
 
@@ -264,8 +264,6 @@ def run_json_ingest_stream(
 
 def events_from_lines_keyed(lines: DataFrame, registry: Registry) -> DataFrame:
     """Parsed events of JSON-object lines, flat, keyed by line_id."""
-    from eventlake.sources.json_lines import scan_lines
-
     flat = scan_lines(lines, registry)
     return flat.where(F.col("corrupt_record").isNull()).drop("corrupt_record", "file_name", "line_no")
 
@@ -273,7 +271,7 @@ def events_from_lines_keyed(lines: DataFrame, registry: Registry) -> DataFrame:
 __all__ = [
     "HourlyTotalsPaths",
     "read_hourly_totals",
-    "events_from_lines",
+    "events_from_lines_keyed",
     "file_stream",
     "flush_hourly_totals",
     "hourly_totals",
