@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.parsing import event_date, instant, utc_midnight
+from eventlake.functions.parsing import event_date, instant, strip_space, utc_midnight
 from eventlake.operators.basic import flatten_structs, typed_value
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
 from eventlake.registry import Registry
@@ -312,7 +312,7 @@ def timestamp_quality_report(events: DataFrame) -> DataFrame:
 
 
 def _normalise(c: Column) -> Column:
-    return F.regexp_replace(F.lower(F.trim(c)), "_", "-")
+    return F.regexp_replace(F.lower(strip_space(c)), "_", "-")
 
 
 def domain_type_mismatches(spark: SparkSession, events: DataFrame, registry: Registry) -> DataFrame:

@@ -395,15 +395,15 @@ SELECT form, count(*) AS rows, count(*) FILTER (WHERE shifted) AS date_shifted F
   FROM event_log
 ) GROUP BY form"""
 
-DOMAIN_TYPE_MISMATCHES = """
+DOMAIN_TYPE_MISMATCHES = f"""
 WITH pairs AS (
   SELECT domain, event_type, count(*) AS rows FROM event_log GROUP BY domain, event_type
 )
 SELECT p.domain, p.event_type, p.rows, k.domain AS normalised_domain, k.event_type AS normalised_event_type
 FROM pairs p
 LEFT JOIN event_kinds k
-  ON replace(lower(trim(p.domain)), '_', '-') = k.domain
- AND replace(lower(trim(p.event_type)), '_', '-') = k.event_type
+  ON replace(lower({_stripped('p.domain')}), '_', '-') = k.domain
+ AND replace(lower({_stripped('p.event_type')}), '_', '-') = k.event_type
 WHERE NOT EXISTS (SELECT 1 FROM event_kinds r WHERE r.domain = p.domain AND r.event_type = p.event_type)"""
 
 _PROFILE_COLUMNS = (
@@ -688,8 +688,22 @@ current AS (
 SELECT event_type, window_start, count(*) AS payments, sum(data_amount) AS amount FROM current GROUP BY ALL"""
 
 
+REGISTRY_FLAT_SCHEMA = """
+WITH domains AS (SELECT DISTINCT domain FROM event_kinds),
+fields AS (SELECT DISTINCT domain, unnest(payload_fields) AS field,
+                  generate_subscripts(payload_fields, 1) AS pos FROM event_kinds)
+SELECT domain, position, column_name, data_type FROM domains, (VALUES
+  (1, 'event_id', 'string'), (2, 'timestamp', 'timestamp'), (3, 'domain', 'string'), (4, 'event_type', 'string')
+) AS e(position, column_name, data_type)
+UNION ALL
+SELECT domain, (pos + 4)::INT, 'data_' || field,
+       CASE WHEN field = 'id' AND domain = 'account' THEN 'int'
+            WHEN field = 'amount' THEN 'decimal(10,2)' ELSE 'string' END
+FROM fields"""
+
 # Reference SQL per job name.
 BY_JOB = {
+    "registry_flat_schema": REGISTRY_FLAT_SCHEMA,
     "filter_event_type": FILTER_EVENT_TYPE,
     "filter_event_date": FILTER_EVENT_DATE,
     "flatten_structs": FLATTEN_STRUCTS,

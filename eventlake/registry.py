@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DecimalType,
@@ -150,3 +151,47 @@ class Registry:
         return StructType(
             [StructField(n, StringType()) for n in ENVELOPE] + [StructField("data", self.raw_payload_schema())]
         )
+
+
+def flat_schema_rows(kinds: DataFrame) -> DataFrame:
+    """Each registered domain's flat output schema, one row per column, derived from a registry table.
+
+    Columns: domain, position (from 1), column_name, data_type (Spark's type
+    name).  Positions 1-4 are the envelope; payload fields follow in the
+    order the registry lists them, as ``data_<field>``.  Types of one domain
+    must list the same fields, which is checked first.
+    """
+    Registry.from_table(kinds)
+    domains = kinds.select("domain").distinct()
+    envelope_types = {"timestamp": "timestamp"}
+    envelope = domains.select(
+        "domain",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"),
+                             F.lit(envelope_types.get(name, "string")).alias("data_type"))
+                    for i, name in enumerate(ENVELOPE)
+                ]
+            )
+        ),
+    )
+    # Field-only rules first, so that (domain, field) rules, applied last, take precedence.
+    typed = F.lit("string")
+    rules = sorted(PAYLOAD_TYPES.items(), key=lambda item: item[0][0] is not None)
+    for (domain, name), data_type in rules:
+        match = F.col("field") == name
+        if domain is not None:
+            match = match & (F.col("domain") == domain)
+        typed = F.when(match, F.lit(data_type.simpleString())).otherwise(typed)
+    payload = (
+        kinds.select("domain", F.posexplode("payload_fields").alias("pos", "field"))
+        .distinct()
+        .select(
+            "domain",
+            (F.col("pos") + len(ENVELOPE) + 1).alias("position"),
+            F.concat(F.lit("data_"), F.col("field")).alias("column_name"),
+            typed.alias("data_type"),
+        )
+    )
+    return envelope.unionByName(payload).select("domain", F.col("position").cast("int"), "column_name", "data_type")

@@ -19,7 +19,7 @@ from eventlake.operators.basic import conform_schema, filter_event_date, filter_
 from eventlake.operators.dedupe import latest_version
 from eventlake.operators.typed import typed_events
 from eventlake.plans import analytics, audits, graph, incremental, ingest, loads, requests, synthetic, warehouse
-from eventlake.registry import Registry
+from eventlake.registry import Registry, flat_schema_rows
 from eventlake.sources import json_lines, sinks
 from eventlake.sources.storage import NO_MARKERS, read_table, scratch_dir, write_slices
 from eventlake.streaming import lateness
@@ -584,3 +584,8 @@ def stream_late_rows_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_account_components_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts linked by current payments, labelled by their component's smallest account id."""
     return graph.connected_components(graph.payment_links(_payments(spark, tables_dir)))
+
+
+def registry_flat_schema_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each registered domain's flat output schema, column by column."""
+    return flat_schema_rows(read_table(spark, tables_dir, "event_kinds"))
