@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -136,25 +137,42 @@ def upsert_by_event_id(
     row already stored), and it keeps its own slice, so a newer version may
     move an event to another slice.  Only slices that gain or lose rows are
     rewritten; rows with a null event_id stay where they are.
+
+    Only candidate events are ranked: the batch's ids and ids stored more
+    than once (found by an aggregate over the id column alone).  Every other
+    stored row is already the only row of its id and stays untouched, so a
+    small batch never shuffles the whole table.
     """
     table = read_domain_table(spark, registry, domain, root)
     cols = table.columns
-    stored = table.withColumn("_stored", F.lit(1))
-    incoming = batch.where(F.col("event_id").isNotNull()).select(*cols).withColumn("_stored", F.lit(0))
-    rows = stored.unionByName(incoming)
+    incoming = batch.where(F.col("event_id").isNotNull()).select(*cols)
+    repeated = (
+        table.where(F.col("event_id").isNotNull())
+        .groupBy("event_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select("event_id")
+    )
+    candidates = incoming.select("event_id").unionByName(repeated).distinct()
+    stored = table.join(candidates, "event_id", "left_semi").select(*cols).withColumn("_stored", F.lit(1))
+    rows = stored.unionByName(incoming.withColumn("_stored", F.lit(0)))
     later = [c for c in cols if c not in ("event_id", "timestamp")] + ["_stored"]
     order = [F.col("timestamp").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in later]
     rank = F.row_number().over(Window.partitionBy("event_id").orderBy(*order))
-    ranked = rows.where(F.col("event_id").isNotNull()).withColumn("_rank", rank)
+    # Candidates are a small part of the table; keep them for the two passes below.
+    ranked = rows.withColumn("_rank", rank).persist(StorageLevel.MEMORY_AND_DISK)
     lost = ranked.where((F.col("_stored") == 1) & (F.col("_rank") > 1)).select(*SLICE_KEY)
     gained = ranked.where((F.col("_stored") == 0) & (F.col("_rank") == 1)).select(*SLICE_KEY)
     touched = _slice_list(lost.unionByName(gained))
     if not touched:
+        ranked.unpersist()
         return MergeResult(root, [])
     keys = _small(_slices_df(spark, touched), len(touched))
     winners = ranked.where(F.col("_rank") == 1).select(*cols).join(keys, on=SLICE_KEY, how="left_semi")
-    null_ids = table.where(F.col("event_id").isNull()).join(keys, on=SLICE_KEY, how="left_semi")
-    _swap_in(spark, winners.select(*cols).unionByName(null_ids.select(*cols)), root, staging, touched)
+    # Rows of other events (null ids included: they match no candidate) stay in their slices.
+    others = table.join(keys, on=SLICE_KEY, how="left_semi").join(candidates, "event_id", "left_anti")
+    _swap_in(spark, winners.select(*cols).unionByName(others.select(*cols)), root, staging, touched)
+    ranked.unpersist()
     return MergeResult(root, touched)
 
 

@@ -18,10 +18,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.operators.typed import domain_rows, slice_rows
+from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
 from eventlake.plans.loads import MAX_BROADCAST_SLICES
 from eventlake.registry import Registry
-from eventlake.sources.storage import SLICE_COLUMNS, empty_slice, write_slices
+from eventlake.sources.storage import empty_slice, write_slices
 
 # A load date: year-month-day with dashes, month and day of one or two digits.
 LOAD_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
@@ -69,17 +69,20 @@ def run_requests(
     wanted_types = valid.where(F.col("backfill")).select("domain", "event_type").distinct()
     per_slice = []
     for domain in registry.domains:
-        current = slice_rows(domain_rows(events, registry, domain))
+        daily_dates = wanted_daily.where(F.col("domain") == domain).select("event_type", F.col("day").alias(EVENT_DATE))
+        backfill_types = wanted_types.where(F.col("domain") == domain).select("event_type")
+        # Only rows of requested slices are de-duplicated: whole types for backfills, single dates for daily loads.
+        typed = domain_rows(events, registry, domain)
+        needed = typed.join(backfill_types, "event_type", "left_semi").unionByName(
+            typed.join(daily_dates, ["event_type", EVENT_DATE], "left_semi").join(backfill_types, "event_type", "left_anti")
+        )
+        current = slice_rows(needed)
         counts = current.groupBy("event_type", "year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
         counts = counts.withColumn("domain", F.lit(domain)).withColumn("slice_date", F.make_date("year", "month", "day"))
         daily_keys = wanted_daily.where(F.col("domain") == domain).select(
             "event_type", F.year("day").alias("year"), F.month("day").alias("month"), F.dayofmonth("day").alias("day")
         )
-        type_keys = wanted_types.where(F.col("domain") == domain).select("event_type")
-        chosen = current.join(daily_keys, on=list(SLICE_COLUMNS), how="left_semi").unionByName(
-            current.join(type_keys, on="event_type", how="left_semi")
-        ).distinct()
-        write_slices(chosen, roots[domain])
+        write_slices(current, roots[domain])
         # Daily requests for dates without rows empty their slice.
         empty = daily_keys.join(counts, on=["event_type", "year", "month", "day"], how="left_anti").distinct()
         empties = empty.limit(MAX_BROADCAST_SLICES + 1).collect()
