@@ -307,3 +307,57 @@ def daily_volume_forecast(history: DataFrame, horizon: int = 7, weeks: int = 4)
         (F.col("mean") * F.coalesce(F.col("level"), F.lit(1.0))).alias("forecast"),
         F.col("mean").alias("weekday_mean"),
     )
+
+
+# Seconds per block of the balance timeline's two-level running sum.
+BALANCE_BLOCK_SECONDS = 3600
+
+
+def account_balance_timeline(payments: DataFrame) -> DataFrame:
+    """Each account's running balance after every current payment that moves its money.
+
+    A payment adds its amount to the receiving account and takes it from the
+    paying one (a self-payment changes nothing but still appears).  Payments
+    of an account are ordered by timestamp, then event_id, event type and
+    slice date.  Rows without an amount or a timestamp are left out.
+
+    The running sum is computed in two levels so that no task orders all of
+    one account's payments: sums within hour blocks of an account, plus a
+    running sum over that account's block totals (one row per active hour).
+    """
+    amount = F.col("data_amount")
+    rows = payments.where(amount.isNotNull() & F.col("timestamp").isNotNull())
+    legs = rows.select(
+        "event_id", "event_type", "timestamp", "year", "month", "day",
+        F.explode(
+            F.array_distinct(
+                F.array(
+                    F.struct(F.col("data_to").alias("account")),
+                    F.struct(F.col("data_from").alias("account")),
+                )
+            )
+        ).alias("leg"),
+        "data_to", "data_from", "data_amount",
+    ).select(
+        F.col("leg.account").alias("account"), "event_id", "event_type", "timestamp", "year", "month", "day",
+        (
+            F.when(F.col("data_to") == F.col("leg.account"), amount).otherwise(F.lit(0))
+            - F.when(F.col("data_from") == F.col("leg.account"), amount).otherwise(F.lit(0))
+        ).cast("decimal(11,2)").alias("delta"),
+    ).where(F.col("account").isNotNull())
+    legs = legs.withColumn("_block", F.floor(F.unix_seconds("timestamp") / F.lit(BALANCE_BLOCK_SECONDS)))
+    order = [F.col("timestamp"), F.col("event_id").asc_nulls_first(), F.col("event_type"), F.col("year"), F.col("month"), F.col("day")]
+    within = legs.withColumn(
+        "_within",
+        F.sum("delta").over(
+            Window.partitionBy("account", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        ),
+    )
+    totals = legs.groupBy("account", "_block").agg(F.sum("delta").alias("_total"))
+    earlier = Window.partitionBy("account").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("account", "_block", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    out = within.join(offsets, ["account", "_block"])
+    return out.select(
+        "account", "event_id", "event_type", "timestamp", "year", "month", "day", "delta",
+        (F.col("_before") + F.col("_within")).cast("decimal(20,2)").alias("balance"),
+    )

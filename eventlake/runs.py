@@ -589,3 +589,8 @@ def payment_account_components_run(spark: SparkSession, tables_dir: str) -> Data
 def registry_flat_schema_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each registered domain's flat output schema, column by column."""
     return flat_schema_rows(read_table(spark, tables_dir, "event_kinds"))
+
+
+def account_balance_timeline_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running balance of every account after each current payment."""
+    return analytics.account_balance_timeline(_payments(spark, tables_dir))

@@ -97,3 +97,24 @@ def test_forecast_is_the_scaled_weekday_mean(spark):
         day = last + dt.timedelta(days=k)
         same = pdf[pd.to_datetime(pdf["event_date"]).dt.dayofweek == pd.Timestamp(day).dayofweek]["events"].mean()
         assert abs(got[day] - same * level) < 1e-9
+
+
+def test_balance_timeline_matches_a_running_sum(spark, tables):
+    from decimal import Decimal
+
+    payments = runs._payments(spark, tables)
+    rows = payments.where("data_amount IS NOT NULL AND timestamp IS NOT NULL").collect()
+    legs = {}
+    for r in rows:
+        for account in {r.data_to, r.data_from} - {None}:
+            delta = (r.data_amount if r.data_to == account else 0) - (r.data_amount if r.data_from == account else 0)
+            legs.setdefault(account, []).append(((r.timestamp, r.event_id or "", r.event_type, r.year, r.month, r.day), delta))
+    want = {}
+    for account, items in legs.items():
+        total = Decimal("0")
+        for key, delta in sorted(items, key=lambda x: x[0]):
+            total += delta
+            want[(account, key[1], key[2], key[3], key[4], key[5])] = total
+    got = {(r.account, r.event_id or "", r.event_type, r.year, r.month, r.day): r.balance
+           for r in analytics.account_balance_timeline(payments).collect()}
+    assert got == want
