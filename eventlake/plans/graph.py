@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.parsing import bigint_of
+from eventlake.sources.storage import checkpoint_base
 
 
 def payment_links(payments: DataFrame) -> DataFrame:
@@ -35,6 +36,7 @@ def payment_links(payments: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(account_id, component): each node labelled with the smallest id reachable from it."""
+    checkpoint_base(links.sparkSession)
     edges = (
         links.select("a", "b")
         .unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -29,6 +29,7 @@ from eventlake.registry import Registry
 from eventlake.sources.storage import (
     HOURLY_SLICE_COLUMNS,
     SLICE_COLUMNS,
+    checkpoint_base,
     overwrite_slice,
     read_slices,
     table_schema,
@@ -181,6 +182,7 @@ def load_date_all_types(
     cond = F.lit(False)
     for d, t in pairs:
         cond = cond | ((F.col("domain") == d) & (F.col("event_type") == t))
+    checkpoint_base(events.sparkSession)
     day_rows = events.where(F.col("timestamp").startswith(day.isoformat()) & cond).checkpoint(eager=True)
     results = {}
     for d, t in pairs:

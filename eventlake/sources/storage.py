@@ -54,20 +54,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one run, under the cluster's shared checkpoint folder.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, as the session names it.
 
     The folder named by ``spark.checkpoint.dir`` is shared by every executor,
-    so tables written here survive the loss of any one machine.
+    so checkpoints and tables written there survive the loss of any one
+    machine.  Only a single-machine session without the setting gets a
+    temporary folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        # A single-machine session has no shared folder to name; its own temp folder will do.
         base = tempfile.mkdtemp(prefix="eventlake-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/eventlake/{label}-{uuid.uuid4().hex[:12]}"
+    return base
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder for one run, under the shared checkpoint folder."""
+    return f"{checkpoint_base(spark).rstrip('/')}/eventlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def table_schema(flat: StructType, slice_columns: Sequence[str] = SLICE_COLUMNS) -> StructType:
