@@ -8,6 +8,8 @@ zoneless event text is always read as UTC.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -70,6 +72,14 @@ def instant(ts_text: Column | str) -> Column:
     return F.when(t.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
 
 
+def utc_literal(value: datetime | str) -> Column:
+    """An instant given by a caller (a cutoff, a last run) as a literal; zoneless values are UTC."""
+    moment = value if isinstance(value, datetime) else datetime.fromisoformat(str(value).strip())
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    return F.lit(moment)
+
+
 def utc_midnight(day: Column | str) -> Column:
     """The UTC instant at which a calendar date begins."""
     return F.concat(F.date_format(_col(day), "yyyy-MM-dd"), F.lit("T00:00:00Z")).try_cast("timestamp")

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.parsing import event_date, instant, strip_space, utc_midnight
+from eventlake.functions.parsing import event_date, instant, strip_space, utc_literal, utc_midnight
 from eventlake.operators.basic import flatten_structs, typed_value
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
 from eventlake.registry import Registry
@@ -100,7 +100,7 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 
 def slices_touched_since(events: DataFrame, registry: Registry, cutoff: datetime | str) -> DataFrame:
     """Slices with rows received at or after the cutoff, and whether they had older rows."""
-    cut = F.lit(str(cutoff)).try_cast("timestamp") if isinstance(cutoff, str) else F.lit(cutoff)
+    cut = utc_literal(cutoff)
     rows = loadable(events, registry)
     new = F.col("received_at") >= cut
     out = rows.groupBy("domain", "event_type", EVENT_DATE).agg(

@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlake.functions.parsing import utc_literal
 from eventlake.operators.dedupe import latest_version
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
 from eventlake.plans.loads import MAX_BROADCAST_SLICES, read_domain_table
@@ -29,7 +30,7 @@ SLICE_KEY = list(SLICE_COLUMNS)
 
 
 def _instant(value: datetime | str) -> Column:
-    return F.lit(value) if isinstance(value, datetime) else F.lit(str(value)).try_cast("timestamp")
+    return utc_literal(value)
 
 
 def _small(df: DataFrame, n: int) -> DataFrame:

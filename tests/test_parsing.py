@@ -74,3 +74,14 @@ def test_json_problem_classifies_lines(spark):
     got = _one(spark, lines, json_problem)
     assert got == [None, None, "not_json", "not_json", "not_json", "empty", "empty", "empty",
                    "not_object", "not_object", "not_object", "not_object", "not_json", "not_json", "not_json"]
+
+
+def test_cutoff_text_is_read_as_utc_whatever_the_session_zone(spark):
+    from eventlake.functions.parsing import utc_literal
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        secs = spark.range(1).select(F.unix_seconds(utc_literal("2024-04-10 00:00:00"))).collect()[0][0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert secs == int(dt.datetime(2024, 4, 10, tzinfo=dt.timezone.utc).timestamp())
