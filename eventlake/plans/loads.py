@@ -17,6 +17,8 @@ no valid date cannot be placed in a slice; they are skipped and counted.
 from __future__ import annotations
 
 import re
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -112,11 +114,12 @@ def backfill(
     typed = domain_rows(events, registry, domain, event_types, hourly=hourly)
     if dates is not None:
         typed = typed.where(F.col(EVENT_DATE).isin([parse_load_date(d) for d in dates]))
-    undated = Observation(f"undated_{domain}")
+    tag = uuid.uuid4().hex[:8]
+    undated = Observation(f"undated_{domain}_{tag}")
     missing = F.col(EVENT_DATE).isNull() | (F.col(EVENT_HOUR).isNull() if hourly else F.lit(False))
     typed = typed.observe(undated, F.coalesce(F.sum(F.when(missing, 1).otherwise(0)), F.lit(0)).alias("rows"))
     current = slice_rows(typed, hourly=hourly)
-    written = Observation(f"slices_{domain}")
+    written = Observation(f"slices_{domain}_{tag}")
     current = current.observe(written, F.collect_set(_slice_struct(hourly)).alias("slices"))
     write_slices(current, root, HOURLY_SLICE_COLUMNS if hourly else SLICE_COLUMNS)
     return LoadResult(domain, root, _slices_from(written, hourly), int(undated.get["rows"]), hourly)
@@ -154,12 +157,21 @@ def backfill_all(
     """Backfill every registered domain into its own table root.
 
     Domains get separate roots because their payload types differ (the
-    account id is an integer, the payment id text).  One job per domain.
+    account id is an integer, the payment id text).  One job per domain; the
+    jobs are independent and run concurrently, so one domain's commit
+    (renaming its slice folders) overlaps the other's work.
     """
     for name in registry.domains:
         if name not in roots:
             raise ValueError(f"no table root given for domain {name!r}")
-    return {name: backfill(events, registry, name, roots[name]) for name in registry.domains}
+    return _concurrently({name: (lambda n=name: backfill(events, registry, n, roots[n])) for name in registry.domains})
+
+
+def _concurrently(jobs: Mapping) -> dict:
+    """Run independent Spark jobs from driver threads; results by key, first error raised."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = {key: pool.submit(job) for key, job in jobs.items()}
+        return {key: future.result() for key, future in futures.items()}
 
 
 def load_date_all_types(
@@ -184,10 +196,9 @@ def load_date_all_types(
         cond = cond | ((F.col("domain") == d) & (F.col("event_type") == t))
     checkpoint_base(events.sparkSession)
     day_rows = events.where(F.col("timestamp").startswith(day.isoformat()) & cond).checkpoint(eager=True)
-    results = {}
-    for d, t in pairs:
-        results[(d, t)] = load_day(day_rows, registry, d, t, day, roots[d])
-    return results
+    return _concurrently(
+        {(d, t): (lambda d=d, t=t: load_day(day_rows, registry, d, t, day, roots[d])) for d, t in pairs}
+    )
 
 
 def read_domain_table(
