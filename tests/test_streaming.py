@@ -113,3 +113,22 @@ def test_hourly_totals_stream_sets_late_rows_aside(spark, folder):
     got = sorted((r.window_start.hour, r.window_start.day, r.payments, str(r.amount)) for r in jobs.read_hourly_totals(spark, paths).collect())
     assert got == [(9, 4, 1, "7.00"), (10, 1, 2, "7.00")]
     assert [r.event_id for r in spark.read.parquet(paths.late).collect()] == ["d"]
+
+
+def test_json_ingest_processes_each_file_once_across_a_restart(spark, folder):
+    # Made-up delivered lines, one broken, for the test.
+    lines = [(1, "f1", 1, '{"event_id": "a", "domain": "account", "data": {"id": 5}}'),
+             (2, "f1", 2, "{broken"),
+             (3, "f2", 1, '{"event_id": "b", "domain": "transaction", "data": {"amount": 2.5}}'),
+             (4, "f3", 1, '{"event_id": "a", "domain": "account", "data": {"id": 5}}')]
+    df = spark.createDataFrame(lines, "line_id long, file_name string, line_no long, line string")
+    source = f"{folder}/source"
+    args = (spark, source, REG, f"{folder}/raw", f"{folder}/bad", f"{folder}/ck")
+    _deliver(df, source, ["file_name = 'f1'", "file_name = 'f2'"])
+    jobs.run_json_ingest_stream(*args)
+    _deliver(df, source, ["file_name = 'f3'"])
+    jobs.run_json_ingest_stream(*args)
+    raw = spark.read.parquet(f"{folder}/raw").collect()
+    assert sorted((r.line_id, r.event_id, r.data_id, r.data_amount) for r in raw) == [
+        (1, "a", "5", None), (3, "b", None, "2.5"), (4, "a", "5", None)]
+    assert [r.line_id for r in spark.read.parquet(f"{folder}/bad").collect()] == [2]
