@@ -5,10 +5,13 @@ greatest event time among rows that arrived strictly earlier; the row is
 late when its event time lies more than ``delay`` before that mark.
 
 The high mark is a running maximum over the whole arrival order.  It is
-computed in two levels so that no task holds more than one slice of time:
-rows are grouped into fixed arrival blocks, each row takes the running
-maximum within its block, and each block takes the maximum of all earlier
-blocks from a small table of block maxima.
+computed in two levels so that no task orders more than one block of
+arrivals: the arrival order is cut into blocks at approximate quantiles of
+the arrival time (so a burst of arrivals is split over several blocks), each
+row takes the running maximum of the earlier rows of its block, and each
+block takes the maximum of all earlier blocks from a small table with one
+row per block.  Only rows that arrived at the very same instant always share
+a block, and they do not count towards each other's mark.
 """
 
 from __future__ import annotations
@@ -18,10 +21,28 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.parsing import instant
 
-# Arrival blocks of one minute.  The table of block maxima has one row per
-# minute of the arrival span (half a million rows a year), whatever the
-# volume, so it is broadcast back to the rows.
-BLOCK_MICROS = 60 * 1_000_000
+# Blocks the arrival order is cut into; the table of block maxima has this many rows.
+ARRIVAL_BLOCKS = 256
+
+
+def _block_of(x: Column, bounds: list[int], lo: int, hi: int) -> Column:
+    """Number of ``bounds`` (sorted) that are <= x, as a binary search of CASE WHEN tests."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(x < F.lit(bounds[mid]), _block_of(x, bounds, lo, mid)).otherwise(_block_of(x, bounds, mid + 1, hi))
+
+
+def arrival_blocks(rows: DataFrame, arrival: str, blocks: int = ARRIVAL_BLOCKS) -> Column:
+    """Block number of each row: arrivals cut at approximate quantiles into about ``blocks`` blocks.
+
+    The bounds are computed once (one pass over the arrival column) and are
+    literals from then on, so every use of the blocks in a plan agrees.
+    """
+    quantiles = [i / blocks for i in range(1, blocks)]
+    found = rows.agg(F.percentile_approx(arrival, quantiles, 10 * blocks)).collect()[0][0] or []
+    bounds = sorted({int(b) for b in found if b is not None})
+    return _block_of(F.col(arrival), bounds, 0, len(bounds))
 
 
 def high_marks(rows: DataFrame, event_time: str = "event_time", start_mark: Column | None = None) -> DataFrame:
@@ -30,12 +51,13 @@ def high_marks(rows: DataFrame, event_time: str = "event_time", start_mark: Colu
     ``start_mark`` carries a mark from rows seen before ``rows`` (a previous
     micro-batch); it counts as earlier than every row here.
     """
-    arrival = F.unix_micros("received_at")
-    blocked = rows.withColumn("_arrival", arrival).withColumn("_block", F.floor(F.col("_arrival") / BLOCK_MICROS))
+    timed = rows.withColumn("_arrival", F.unix_micros("received_at"))
+    blocked = timed.withColumn("_block", arrival_blocks(timed, "_arrival"))
     earlier_in_block = Window.partitionBy("_block").orderBy("_arrival").rangeBetween(Window.unboundedPreceding, -1)
     within = blocked.withColumn("_in_block", F.max(event_time).over(earlier_in_block))
     block_max = blocked.groupBy("_block").agg(F.max(event_time).alias("_block_max"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block: a table of known, small size.
     prior = block_max.select("_block", F.max("_block_max").over(before).alias("_prior"))
     marks = within.join(F.broadcast(prior), "_block", "left")
     parts = [F.col("_prior"), F.col("_in_block")] + ([start_mark] if start_mark is not None else [])
