@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.parsing import event_date
+from eventlake.operators.blocks import quantile_blocks
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
 from eventlake.registry import Registry
 
@@ -309,10 +310,6 @@ def daily_volume_forecast(history: DataFrame, horizon: int = 7, weeks: int = 4)
     )
 
 
-# Seconds per block of the balance timeline's two-level running sum.
-BALANCE_BLOCK_SECONDS = 3600
-
-
 def account_balance_timeline(payments: DataFrame) -> DataFrame:
     """Each account's running balance after every current payment that moves its money.
 
@@ -322,8 +319,10 @@ def account_balance_timeline(payments: DataFrame) -> DataFrame:
     slice date.  Rows without an amount or a timestamp are left out.
 
     The running sum is computed in two levels so that no task orders all of
-    one account's payments: sums within hour blocks of an account, plus a
-    running sum over that account's block totals (one row per active hour).
+    one account's payments: time is cut into blocks at quantiles of the
+    payment times, sums run within (account, block), and a running sum over
+    each account's block totals (at most one row per block) stitches them.
+    A busy account is thus spread over as many blocks as its payments span.
     """
     amount = F.col("data_amount")
     rows = payments.where(amount.isNotNull() & F.col("timestamp").isNotNull())
@@ -345,7 +344,8 @@ def account_balance_timeline(payments: DataFrame) -> DataFrame:
             - F.when(F.col("data_from") == F.col("leg.account"), amount).otherwise(F.lit(0))
         ).cast("decimal(11,2)").alias("delta"),
     ).where(F.col("account").isNotNull())
-    legs = legs.withColumn("_block", F.floor(F.unix_seconds("timestamp") / F.lit(BALANCE_BLOCK_SECONDS)))
+    legs = legs.withColumn("_time", F.unix_micros("timestamp"))
+    legs = legs.withColumn("_block", quantile_blocks(legs, "_time"))
     order = [F.col("timestamp"), F.col("event_id").asc_nulls_first(), F.col("event_type"), F.col("year"), F.col("month"), F.col("day")]
     within = legs.withColumn(
         "_within",

@@ -20,30 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.parsing import instant
-
-# Blocks the arrival order is cut into; the table of block maxima has this many rows.
-ARRIVAL_BLOCKS = 256
-
-
-def _block_of(x: Column, bounds: list[int], lo: int, hi: int) -> Column:
-    """Number of ``bounds`` (sorted) that are <= x, as a binary search of CASE WHEN tests."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(x < F.lit(bounds[mid]), _block_of(x, bounds, lo, mid)).otherwise(_block_of(x, bounds, mid + 1, hi))
-
-
-def arrival_blocks(rows: DataFrame, arrival: str, blocks: int = ARRIVAL_BLOCKS) -> Column:
-    """Block number of each row: arrivals cut at approximate quantiles into about ``blocks`` blocks.
-
-    The bounds are computed once (one pass over the arrival column) and are
-    literals from then on, so every use of the blocks in a plan agrees.
-    """
-    quantiles = [i / blocks for i in range(1, blocks)]
-    found = rows.agg(F.percentile_approx(arrival, quantiles, 10 * blocks)).collect()[0][0] or []
-    bounds = sorted({int(b) for b in found if b is not None})
-    return _block_of(F.col(arrival), bounds, 0, len(bounds))
-
+from eventlake.operators.blocks import quantile_blocks
 
 def high_marks(rows: DataFrame, event_time: str = "event_time", start_mark: Column | None = None) -> DataFrame:
     """Adds ``high_mark``: the greatest event time among rows received strictly earlier.
@@ -52,7 +29,7 @@ def high_marks(rows: DataFrame, event_time: str = "event_time", start_mark: Colu
     micro-batch); it counts as earlier than every row here.
     """
     timed = rows.withColumn("_arrival", F.unix_micros("received_at"))
-    blocked = timed.withColumn("_block", arrival_blocks(timed, "_arrival"))
+    blocked = timed.withColumn("_block", quantile_blocks(timed, "_arrival"))
     earlier_in_block = Window.partitionBy("_block").orderBy("_arrival").rangeBetween(Window.unboundedPreceding, -1)
     within = blocked.withColumn("_in_block", F.max(event_time).over(earlier_in_block))
     block_max = blocked.groupBy("_block").agg(F.max(event_time).alias("_block_max"))

@@ -101,3 +101,18 @@ def test_latest_version_plan_limits_each_group_before_the_shuffle(spark):
     t = dt.datetime(2024, 3, 1)
     plan = latest_version(_versions(spark, [("a", t, "1", 1)]))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_quantile_blocks_keep_order_and_split_a_burst(spark):
+    from eventlake.operators.blocks import quantile_blocks
+
+    values = [5] * 200 + list(range(1000, 1400)) + [9999] * 3
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    rows = df.withColumn("b", quantile_blocks(df, "v", blocks=16)).collect()
+    block = {}
+    for r in rows:
+        assert block.setdefault(r.v, r.b) == r.b
+    ordered = [block[v] for v in sorted(block)]
+    assert ordered == sorted(ordered)
+    burst = [block[v] for v in range(1000, 1400)]
+    assert len(set(burst)) >= 8
