@@ -23,6 +23,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,13 +78,28 @@ class LoadResult:
         return HOURLY_SLICE_COLUMNS if self.hourly else SLICE_COLUMNS
 
 
+def observed(observation: Observation, name: str, default):
+    """A value an observation collected, or ``default`` when it reported nothing.
+
+    Spark drops the observation from a plan it can prove empty, and then no
+    metrics come back; that is the empty case, not an error.
+    """
+    try:
+        value = observation.get.get(name)
+    except Py4JJavaError as exc:
+        if "AssertionError" not in str(exc):
+            raise
+        return default
+    return default if value is None else value
+
+
 def _slice_struct(hourly: bool):
     parts = ["event_type", "year", "month", "day"] + (["hour"] if hourly else [])
     return F.struct(*parts)
 
 
 def _slices_from(observation: Observation, hourly: bool) -> list[tuple]:
-    rows = observation.get.get("slices") or []
+    rows = observed(observation, "slices", [])
     out = []
     for r in rows:
         d = date(r["year"], r["month"], r["day"])
@@ -122,7 +138,7 @@ def backfill(
     written = Observation(f"slices_{domain}_{tag}")
     current = current.observe(written, F.collect_set(_slice_struct(hourly)).alias("slices"))
     write_slices(current, root, HOURLY_SLICE_COLUMNS if hourly else SLICE_COLUMNS)
-    return LoadResult(domain, root, _slices_from(written, hourly), int(undated.get["rows"]), hourly)
+    return LoadResult(domain, root, _slices_from(written, hourly), int(observed(undated, "rows", 0)), hourly)
 
 
 def load_day(

@@ -13,13 +13,13 @@ for a date the log has no rows for still empties its slice.
 
 from __future__ import annotations
 
-from datetime import date
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
-from eventlake.plans.loads import MAX_BROADCAST_SLICES
+from eventlake.plans.loads import MAX_BROADCAST_SLICES, observed, read_domain_table
 from eventlake.registry import Registry
 from eventlake.sources.storage import empty_slice, write_slices
 
@@ -76,20 +76,29 @@ def run_requests(
         needed = typed.join(backfill_types, "event_type", "left_semi").unionByName(
             typed.join(daily_dates, ["event_type", EVENT_DATE], "left_semi").join(backfill_types, "event_type", "left_anti")
         )
-        current = slice_rows(needed)
-        counts = current.groupBy("event_type", "year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
-        counts = counts.withColumn("domain", F.lit(domain)).withColumn("slice_date", F.make_date("year", "month", "day"))
-        daily_keys = wanted_daily.where(F.col("domain") == domain).select(
-            "event_type", F.year("day").alias("year"), F.month("day").alias("month"), F.dayofmonth("day").alias("day")
-        )
+        seen = Observation(f"request_slices_{domain}_{uuid.uuid4().hex[:8]}")
+        current = slice_rows(needed).observe(seen, F.collect_set(F.struct("event_type", "year", "month", "day")).alias("s"))
         write_slices(current, roots[domain])
+        written = {(r["event_type"], r["year"], r["month"], r["day"]) for r in observed(seen, "s", [])}
+        if len(written) > MAX_BROADCAST_SLICES:
+            raise ValueError("more slices than any calendar of registered types can hold")
+        # Rows per written slice, from the written files' footers.
+        keys = spark.createDataFrame(sorted(written), "event_type string, year int, month int, day int")
+        counts = (
+            read_domain_table(spark, registry, domain, roots[domain])
+            .join(F.broadcast(keys), ["event_type", "year", "month", "day"], "left_semi")
+            .groupBy("event_type", "year", "month", "day")
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+        counts = counts.withColumn("domain", F.lit(domain)).withColumn("slice_date", F.make_date("year", "month", "day"))
         # Daily requests for dates without rows empty their slice.
-        empty = daily_keys.join(counts, on=["event_type", "year", "month", "day"], how="left_anti").distinct()
-        empties = empty.limit(MAX_BROADCAST_SLICES + 1).collect()
-        if len(empties) > MAX_BROADCAST_SLICES:
-            raise ValueError("too many daily requests for empty dates")
-        for r in empties:
-            empty_slice(spark, current, roots[domain], r.event_type, date(r.year, r.month, r.day))
+        requested = daily_dates.limit(MAX_BROADCAST_SLICES + 1).collect()
+        if len(requested) > MAX_BROADCAST_SLICES:
+            raise ValueError("too many daily requests")
+        for r in requested:
+            day = r[EVENT_DATE]
+            if (r.event_type, day.year, day.month, day.day) not in written:
+                empty_slice(spark, current, roots[domain], r.event_type, day)
         per_slice.append(counts)
     slices = per_slice[0]
     for s in per_slice[1:]:

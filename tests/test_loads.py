@@ -132,3 +132,9 @@ def test_backfill_plan_scans_once_and_limits_before_the_shuffle(spark, tables):
     assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(domain), EqualTo(domain,transaction)" in plan
+
+
+def test_backfill_of_a_domain_without_rows_writes_nothing(spark, folder):
+    result = loads.backfill(log(spark, [account("a", "2024-03-01T01:00:00")]), REG, "transaction", f"{folder}/tx")
+    assert (result.slices, result.undated_rows) == ([], 0)
+    assert _table(spark, "transaction", f"{folder}/tx").count() == 0
