@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.parsing import instant
 from eventlake.operators.blocks import quantile_blocks
 
+
 def high_marks(rows: DataFrame, event_time: str = "event_time", start_mark: Column | None = None) -> DataFrame:
     """Adds ``high_mark``: the greatest event time among rows received strictly earlier.
 
