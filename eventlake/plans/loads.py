@@ -225,9 +225,23 @@ def read_domain_table(
     return read_slices(spark, root, flat, HOURLY_SLICE_COLUMNS if hourly else SLICE_COLUMNS)
 
 
+# Up to this many slices, a read-back names them in a filter on the partition columns, which
+# Spark applies to directory names before listing files; beyond it, a semi-join selects them.
+MAX_FILTERED_SLICES = 1_000
+
+
 def written_rows(spark: SparkSession, registry: Registry, result: LoadResult) -> DataFrame:
     """The rows a load left in the slices it wrote, read back from storage."""
     table = read_domain_table(spark, registry, result.domain, result.root, result.hourly)
+    if not result.slices:
+        return table.limit(0)
+    if len(result.slices) <= MAX_FILTERED_SLICES:
+        names = ["event_type", "year", "month", "day"] + (["hour"] if result.hourly else [])
+        wanted = [
+            F.struct(*[F.lit(v).alias(n) for n, v in zip(names, (t, d.year, d.month, d.day, *rest))])
+            for t, d, *rest in result.slices
+        ]
+        return table.where(F.struct(*names).isin(wanted))
     keys = _slice_keys(spark, result)
     return table.join(keys, on=list(keys.columns), how="left_semi").select(*table.columns)
 

@@ -138,3 +138,13 @@ def test_backfill_of_a_domain_without_rows_writes_nothing(spark, folder):
     result = loads.backfill(log(spark, [account("a", "2024-03-01T01:00:00")]), REG, "transaction", f"{folder}/tx")
     assert (result.slices, result.undated_rows) == ([], 0)
     assert _table(spark, "transaction", f"{folder}/tx").count() == 0
+
+
+def test_reading_back_a_daily_load_lists_only_its_slice(spark, folder):
+    root = f"{folder}/transaction"
+    events = log(spark, [payment("a", "2024-03-01T01:00:00"), payment("b", "2024-03-02T01:00:00")])
+    loads.backfill(events, REG, "transaction", root)
+    result = loads.load_day(events, REG, "transaction", "payment-to", "2024-03-02", root)
+    back = loads.written_rows(spark, REG, result)
+    assert "PartitionFilters: [" in back._jdf.queryExecution().executedPlan().toString()
+    assert [r.event_id for r in back.collect()] == ["b"]
