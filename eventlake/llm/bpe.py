@@ -31,7 +31,7 @@ from eventlake.sources.storage import read_table
 
 NO_PAIR = 1 << 62
 SLICE_ROWS = 512
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 # White space of the splitting rule; str.split() also splits at \x1c-\x1f.
 _SPACES = r"\t-\r \x85\xa0  -     　"
