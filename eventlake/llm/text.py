@@ -144,9 +144,12 @@ class Spans:
         return np.diff(self.first)
 
 
-def words(block: TextBlock) -> Spans:
-    """Runs of bytes other than space and \\t\\n\\v\\f\\r, never across two texts."""
-    space = _SPACE[block.data]
+def words(block: TextBlock, between: np.ndarray = _SPACE) -> Spans:
+    """Runs of bytes other than space and \\t\\n\\v\\f\\r, never across two texts.
+
+    between may mark other bytes (256 booleans) as standing between words.
+    """
+    space = between[block.data]
     n = len(space)
     begins = np.ones(n + 1, dtype=bool)
     begins[1:n] = space[:-1]
