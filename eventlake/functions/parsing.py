@@ -22,13 +22,13 @@ HOUR_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}"
 # fraction, optional Z or +hh:mm / -hh:mm zone.
 ISO_INSTANT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # Integer text: optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal text: optional sign, digits with an optional point, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 AMOUNT_TYPE = DecimalType(10, 2)
 
@@ -118,13 +118,15 @@ def json_problem(line: Column | str) -> Column:
     ``empty`` for empty or blank text, ``not_json`` for text that is not one
     valid JSON value (broken, truncated or with trailing characters) and
     ``not_object`` for valid JSON that is not an object.  Validity is judged
-    by Spark's JSON tokenizer: the line is wrapped as the first element of a
-    two-element array, which parses only if the line is exactly one value.
+    by Spark's JSON tokenizer: the line must count as one element both alone in
+    an array and with another element after it, so nothing can follow the value.
     """
     t = _col(line)
-    valid = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    valid = F.coalesce(alone & followed, F.lit(False))
     return (
         F.when(t.isNull() | (strip_space(t) == ""), F.lit("empty"))
-        .when(valid.isNull() | ~valid, F.lit("not_json"))
+        .when(~valid, F.lit("not_json"))
         .when(~strip_space(t).startswith("{"), F.lit("not_object"))
     )

@@ -291,10 +291,10 @@ def timestamp_form(ts: Column) -> Column:
     readable = instant(ts).isNotNull()
     return (
         F.when(ts.isNull(), "null")
-        .when(ts.rlike(_PLAIN + "$") & readable, "plain")
-        .when(ts.rlike(_PLAIN + r"\.[0-9]{1,6}$") & readable, "fraction")
-        .when(ts.rlike(_PLAIN + "Z$") & readable, "utc")
-        .when(ts.rlike(_PLAIN + "[+-][0-9]{2}:[0-9]{2}$") & readable, "offset")
+        .when(ts.rlike(_PLAIN + r"\z") & readable, "plain")
+        .when(ts.rlike(_PLAIN + r"\.[0-9]{1,6}\z") & readable, "fraction")
+        .when(ts.rlike(_PLAIN + r"Z\z") & readable, "utc")
+        .when(ts.rlike(_PLAIN + r"[+-][0-9]{2}:[0-9]{2}\z") & readable, "offset")
         .otherwise("invalid")
     )
 

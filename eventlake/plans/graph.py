@@ -34,7 +34,7 @@ def payment_links(payments: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """(account_id, component): each node labelled with the smallest id reachable from it."""
     checkpoint_base(links.sparkSession)
     edges = (
@@ -51,9 +51,9 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
         .withColumn("label", F.col("id"))
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels, edges.a == labels.id).select(F.col("b").alias("id"), "label")
-        spread = offered.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
+        spread = offered.unionByName(labels).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
         parent = spread.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
         jumped = (
             spread.join(parent, spread.label == parent.pid, "left")
@@ -64,6 +64,4 @@ def connected_components(links: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select(F.col("id").alias("account_id"), F.col("label").alias("component"))

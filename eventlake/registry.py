@@ -48,8 +48,6 @@ DEFAULT_KINDS = (
     ("payment-from", "transaction", ("id", "to", "from", "amount")),
 )
 
-# A registry is configuration; refuse to pull anything larger to the driver.
-MAX_REGISTRY_ROWS = 10_000
 
 # Raw payload as delivered: every leaf is text, plus optional nested context.
 RAW_META = StructType(
@@ -111,12 +109,9 @@ class Registry:
     def from_table(cls, kinds: DataFrame) -> "Registry":
         """Read a registry table (event_type, domain, payload_fields).
 
-        The table is configuration, a handful of rows; its size is checked
-        before it is brought to the driver.
+        The table is configuration: one row per registered event type.
         """
-        rows = kinds.select("event_type", "domain", "payload_fields").limit(MAX_REGISTRY_ROWS + 1).collect()
-        if len(rows) > MAX_REGISTRY_ROWS:
-            raise ValueError(f"registry table has more than {MAX_REGISTRY_ROWS} rows")
+        rows = kinds.select("event_type", "domain", "payload_fields").collect()
         return cls.from_kinds((r.event_type, r.domain, r.payload_fields) for r in rows)
 
     def domain(self, name: str) -> Domain:

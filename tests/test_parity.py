@@ -1,4 +1,4 @@
-"""The loader's basic cases on a six-row log: one event per type, one event with two versions."""
+"""The loader on a small log of two days, and properties of the latest version."""
 
 from __future__ import annotations
 
@@ -18,14 +18,17 @@ from tests.events import account, log, payment
 REG = Registry.default()
 
 
-def _six(spark):
+def _two_days(spark):
+    """Invented events of two days: an account's life, and payments of which one was corrected twice."""
     return log(spark, [
-        payment("id-a", "2024-10-10T10:10:00", "payment-from"),
-        payment("id-b", "2024-10-10T10:11:02", "payment-to", amount="12.34"),
-        account("id-c", "2024-10-10T10:12:59", "account-close", old=None, new="CLOSED"),
-        account("id-c", "2024-10-10T10:13:59", "account-close", old=None, new="CLOSED"),
-        account("id-d", "2024-10-10T10:15:32", "status-change", old="PENDING", new="OPEN"),
-        account("id-e", "2024-10-10T10:19:10", "account-open", old=None, new="PENDING"),
+        account("open-1", "2023-02-27T23:58:00", "account-open", old=None, new="PENDING"),
+        payment("pay-9", "2023-02-28T06:30:00", "payment-to", amount="80.00"),
+        account("change-4", "2023-02-28T07:00:05", "status-change", old="PENDING", new="OPEN"),
+        payment("pay-9", "2023-02-28T06:45:00", "payment-to", amount="85.50"),
+        payment("pay-2", "2023-02-28T08:00:00", "payment-from", amount="3.10"),
+        payment("pay-9", "2023-02-28T06:40:00", "payment-to", amount="81.00"),
+        account("change-5", "2023-02-28T21:15:00", "status-change", old="OPEN", new="SUSPENDED"),
+        account("close-1", "2023-02-28T22:00:00", "account-close", old=None, new="CLOSED"),
     ])
 
 
@@ -36,35 +39,31 @@ def test_schemas_list_their_eight_columns_in_order():
         "event_id", "timestamp", "domain", "event_type", "data_id", "data_to", "data_from", "data_amount"]
 
 
-def test_reading_one_type_gives_its_one_row_with_the_exact_schema(spark):
-    events = _six(spark)
-    opened = typed_events(filter_event_type(events, "account", "account-open"), REG.domain("account"))
-    assert opened.schema == REG.domain("account").flat_schema()
-    assert [r.event_id for r in opened.collect()] == ["id-e"]
-    paid = typed_events(filter_event_type(events, "transaction", "payment-to"), REG.domain("transaction"))
-    assert paid.schema == REG.domain("transaction").flat_schema()
-    assert [(r.event_id, str(r.data_amount)) for r in paid.collect()] == [("id-b", "12.34")]
+def test_one_type_is_read_with_its_domain_schema(spark):
+    events = _two_days(spark)
+    changed = typed_events(filter_event_type(events, "account", "status-change"), REG.domain("account"))
+    assert changed.schema == REG.domain("account").flat_schema()
+    assert {(r.event_id, r.data_new_status) for r in changed.collect()} == {("change-4", "OPEN"), ("change-5", "SUSPENDED")}
 
 
-def test_two_versions_become_the_later_one(spark):
-    closes = typed_events(filter_event_type(_six(spark), "account", "account-close"), REG.domain("account"))
-    rows = latest_version(closes).collect()
-    assert [(r.event_id, r.timestamp.replace(tzinfo=None)) for r in rows] == [("id-c", dt.datetime(2024, 10, 10, 10, 13, 59))]
+def test_the_latest_correction_wins_whatever_the_arrival_order(spark):
+    paid = typed_events(filter_event_type(_two_days(spark), "transaction", "payment-to"), REG.domain("transaction"))
+    assert [(r.event_id, str(r.data_amount)) for r in latest_version(paid).collect()] == [("pay-9", "85.50")]
 
 
-def test_date_path_of_the_fixture_day(spark):
-    df = spark.createDataFrame([(dt.date(2024, 10, 10),)], "d date")
-    assert df.select(date_path("d")).collect()[0][0] == "2024/10/10/"
+def test_date_path_pads_month_and_day(spark):
+    df = spark.createDataFrame([(dt.date(2023, 2, 8),)], "d date")
+    assert df.select(date_path("d")).collect()[0][0] == "2023/02/08/"
 
 
 def test_range_scan_prunes_partitions(spark, folder):
     root = f"{folder}/account"
-    loads.backfill(_six(spark), REG, "account", root)
+    loads.backfill(_two_days(spark), REG, "account", root)
     table = loads.read_domain_table(spark, REG, "account", root)
-    scan = scan_range(table, "status-change", dt.date(2024, 10, 1), dt.date(2024, 10, 31))
+    scan = scan_range(table, "account-open", dt.date(2023, 2, 1), dt.date(2023, 2, 27))
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "event_type" in plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert [r.event_id for r in scan.collect()] == ["id-d"]
+    assert [r.event_id for r in scan.collect()] == ["open-1"]
 
 
 @settings(max_examples=15, deadline=None)

@@ -85,3 +85,11 @@ def test_cutoff_text_is_read_as_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert secs == int(dt.datetime(2024, 4, 10, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_nothing_may_follow_a_json_object(spark):
+    # Deliberately broken lines, made up for the test.
+    lines = ['{"a":1}', '{"a":1},0]', '{"a":1},0]xyz', '{"a":1}{', "[1]", " ", None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    found = [r[0] for r in df.orderBy("i").select(json_problem("line")).collect()]
+    assert found == [None, "not_json", "not_json", "not_json", "not_object", "empty", "empty"]
