@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventlake.llm.text import lower_ascii, staged
+from eventlake.llm.text import lower_ascii, small, staged
 from eventlake.sources.storage import read_table
 
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-SMALL_ROWS = 100_000  # rows of a lookup table up to which every executor gets a copy
 
 
 def _cut(text: Column) -> Column:
@@ -41,17 +40,12 @@ def _count(text: Column) -> Column:
     return F.greatest(F.size(_cut(text)) - 2, F.lit(0)).cast("long")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Copy a staged lookup table to every executor if it is small; a larger one is shuffled."""
-    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
-
-
 def choose_anchors(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """item_id, word and offset of the two words of each window that the corpus has least often."""
     terms = items.select("item_id", F.size("item").alias("n"), F.posexplode("item").alias("offset", "word"))
     vocabulary = staged(spark, terms.select("word").distinct(), "item-words")
     tokens = docs.select(F.explode(_cut(F.col("text"))).alias("word"))
-    counts = staged(spark, tokens.join(_small(vocabulary), "word").groupBy("word").count(), "word-counts")
+    counts = staged(spark, tokens.join(small(vocabulary), "word").groupBy("word").count(), "word-counts")
     rated = terms.join(counts, "word", "left").select("*", F.struct(F.coalesce("count", F.lit(0)), "word", "offset").alias("rate"))
     ahead = Window.partitionBy("item_id").orderBy("offset").rowsBetween(0, window - 1)
     rarest = rated.select("item_id", "n", "offset", F.slice(F.array_sort(F.collect_list("rate").over(ahead)), 1, 2).alias("rarest"))
@@ -79,9 +73,9 @@ def find_items(
     looked_up = staged(spark, anchors.select("word").distinct(), "anchor-words")
     tokens = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_cut(F.col("text"))).alias("pos", "word"))
     tokens = tokens.withColumn("pos", F.col("pos") - 1)
-    postings = staged(spark, tokens.join(_small(looked_up), "word"), "postings")
+    postings = staged(spark, tokens.join(small(looked_up), "word"), "postings")
 
-    placed = postings.join(_small(anchors), "word").select("doc_id", "item_id", "pos", "offset")
+    placed = postings.join(small(anchors), "word").select("doc_id", "item_id", "pos", "offset")
     by_pair = placed.groupBy("doc_id", "item_id").agg(F.array_sort(F.collect_set(F.struct("pos", "offset"))).alias("found"))
     run = F.transform(
         F.sequence(F.lit(1), F.size("found") - near_anchors + 1), lambda i: F.slice("found", i, near_anchors)
@@ -89,7 +83,7 @@ def find_items(
     close = F.exists(run, lambda r: (r[near_anchors - 1]["pos"] - r[0]["pos"] < near_words) & (
         F.size(F.array_distinct(F.transform(r, lambda x: x["offset"]))) == near_anchors))
     placed_at = F.array_sort(F.transform("found", lambda x: x["pos"] - x["offset"]))
-    pairs = by_pair.join(_small(items), "item_id").select(
+    pairs = by_pair.join(small(items), "item_id").select(
         "doc_id", "item_id", "item", placed_at.alias("at"),
         F.when(F.size("found") >= near_anchors, close).otherwise(False).alias("near"),
     )
@@ -99,7 +93,8 @@ def find_items(
     candidates = staged(spark, candidates, "candidates")
 
     # The words are computed once per document, then each candidate is compared within the row.
-    read = docs.select("doc_id", "text").join(candidates, "doc_id").select("doc_id", "candidates", F.array(_words(F.col("text"))).alias("held"))
+    texts = staged(spark, docs.select("doc_id", "text").join(small(candidates.select("doc_id")), "doc_id", "left_semi"), "candidate-texts")
+    read = texts.join(candidates, "doc_id").select("doc_id", "candidates", F.array(_words(F.col("text"))).alias("held"))
 
     def phrases(words: Column, item: Column, place: Column) -> Column:
         """Beginnings of the windows that match with the item laid at a place (which may be before the text)."""

@@ -21,7 +21,8 @@ from eventlake.sources.storage import scratch_dir
 
 WHITE = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+SMALL_ROWS = 1_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[ord(c) for c in WHITE]] = True
@@ -53,6 +54,11 @@ def staged(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
+    """A staged table of ids or words, copied to every executor if it has few rows; a larger one is shuffled."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes (a bijection, so equality is kept)."""
     h = h ^ (h >> np.uint64(33))
