@@ -24,14 +24,15 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.text import PrefixHash, TextBlock, mix, text_blocks, words
+from eventlake.llm.text import PrefixHash, mix, text_blocks, words
 from eventlake.sources.storage import read_table
 
 END = np.uint64(0xE0F)  # closes every text, and stands before the first word
-SHARD_BYTES = 30 << 20  # text whose tokens one shard holds
+SHARD_BYTES = 16 << 20  # text whose tokens one shard holds
 BLOCK_BYTES = 4 << 20
 STRENGTH = 2000.0
 STEPS = 256
@@ -126,12 +127,16 @@ def known_counts(word: np.ndarray, counts: np.ndarray, smoothing: dict) -> np.nd
     return np.where(hot[at] == word, smoothing["hot_counts"][at], counts)
 
 
-def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text number of every token of a block, ends included."""
-    block = block.lowered()
-    found = words(block)
-    word = PrefixHash(block.data).spans(found.starts, found.ends)
-    return np.insert(word, found.first[1:], END), np.insert(found.doc, found.first[1:], np.arange(len(block)))
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every token of some texts, ends included."""
+    hashes, docs = [], []
+    for block in text_blocks(texts):
+        block = block.lowered()
+        found = words(block)
+        word = PrefixHash(block.data).spans(found.starts, found.ends)
+        hashes.append(np.insert(word, found.first[1:], END))
+        docs.append(np.insert(found.doc, found.first[1:], np.arange(len(block))) + block.first)
+    return np.concatenate(hashes), np.concatenate(docs)
 
 
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -170,11 +175,12 @@ def count_tokens(docs: DataFrame, shards: int) -> Counts:
                                                        for x in (word, count))], names=["shard", "words", "counts"])
 
         for batch in batches:
-            for block in text_blocks(batch.column("text").filter(pa.compute.invert(batch.column("held_out"))), BLOCK_BYTES):
-                held.append(np.unique(_tokens(block)[0], return_counts=True))
+            learned = batch.column("text").filter(pc.invert(batch.column("held_out")))
+            for block in text_blocks(learned, BLOCK_BYTES):
+                held.append(np.unique(_tokens(learned.slice(block.first, len(block)))[0], return_counts=True))
                 if len(held) > 8:
                     held[:] = [merged()]
-                if len(held[0][0]) > 3_000_000:
+                if len(held[0][0]) > 1_500_000:
                     yield rows()
                     held.clear()
         if held:
@@ -205,6 +211,7 @@ def count_tokens(docs: DataFrame, shards: int) -> Counts:
 
 PACKED = "shard int, words binary, runs binary, befores binary, docs binary, ids binary, held_out binary"
 SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+PARTS = "block bigint, doc_id binary, n_tokens binary, n_known binary, base_score binary, score binary"
 
 
 def _pack(shards: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +220,7 @@ def _pack(shards: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
     for batch in batches:
         all_ids, all_held = batch.column("doc_id"), np.array(batch.column("held_out").to_pylist(), dtype=np.uint8)
         for block in text_blocks(batch.column("text"), BLOCK_BYTES):
-            word, doc = _tokens(block)
+            word, doc = _tokens(batch.column("text").slice(block.first, len(block)))
             before = np.concatenate([[END], word[:-1]])
             place = word.copy()
             if len(hot):
@@ -239,7 +246,10 @@ def _pack(shards: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _score(found: Counts, strength: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Build each shard's trie, look all its tokens up and add their scores up per text."""
+    """Build each shard's trie, look all its tokens up and add their scores up per text.
+
+    The sums of a block's texts stay packed in one row.
+    """
     total = found.tokens + 0.1 * (found.distinct + 1)
     smoothing = {"hot": found.hot, "hot_counts": found.hot_counts, "ratio": strength / total}
     rows = (row for batch in batches for row in batch.to_pylist())
@@ -265,9 +275,22 @@ def _score(found: Counts, strength: float, batches: Iterator[pa.RecordBatch]) ->
             each = np.repeat(base, runs)
             out = (np.bincount(doc, np.repeat(count > 0, runs), n).astype(np.int64), np.bincount(doc, each, n),
                    np.bincount(doc, each + np.repeat(context, runs) + gain, n))
-            some = np.flatnonzero(tokens)
-            yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (ids, tokens.astype(np.int64), *out)],
-                                             names=[c.split(" ")[0] for c in SCORED.split(", ")])
+            block = PrefixHash(ids.view(np.uint8)).spans(np.array([0]), np.array([ids.nbytes])).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block), *(pa.array([x.tobytes()]) for x in (ids, tokens.astype(np.int64), *out))],
+                names=[c.split(" ")[0] for c in PARTS.split(", ")])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the shards' sums of each block; rows come sorted by block."""
+    names = [c.split(" ")[0] for c in SCORED.split(", ")]
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, group in groupby(rows, key=lambda r: (r["block"], r["doc_id"])):
+        sums: list[np.ndarray] = []
+        for r in group:
+            part = [np.frombuffer(r[c], np.int64 if i < 2 else np.float64) for i, c in enumerate(names[1:])]
+            sums = [a + b for a, b in zip(sums, part, strict=True)] if sums else part
+        yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(r["doc_id"], np.int64)), *map(pa.array, sums)], names=names)
 
 
 def score(docs: DataFrame, strength: float = STRENGTH) -> DataFrame:
@@ -292,8 +315,9 @@ def score(docs: DataFrame, strength: float = STRENGTH) -> DataFrame:
         return _score(found, strength, batches)
 
     packed = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(2**63)))).mapInArrow(pack, PACKED)
-    scored = packed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(score_shard, SCORED)
-    sums = scored.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
+    scored = packed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(score_shard, PARTS)
+    whole = scored.repartition("block").sortWithinPartitions("block", "doc_id").mapInArrow(_add_up, SCORED)
+    sums = whole.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     doc_id = F.when(F.col("doc_id") != -(2**63), F.col("doc_id"))
     return sums.select(doc_id.alias("doc_id"), "n_tokens", "n_known", F.lit(found.tokens).cast("bigint").alias("train_tokens"),
                        "base_score", "score").withColumn("held_out", held_out)
