@@ -27,8 +27,9 @@ from eventlake.llm.text import PrefixHash, TextBlock, mix, staged, text_blocks
 from eventlake.sources.storage import read_table
 
 ANCHOR = 100
-SHARD_BYTES = 30 << 20
-SORTED_BLOCKS = 10_000  # blocks whose suffixes are sorted together, or one anchor's if it has more
+SHARD_BYTES = 16 << 20
+BATCH_ROWS = 2_000
+SORTED_BLOCKS = 4_000  # blocks whose suffixes are sorted together, or one anchor's if it has more
 
 PLACES = "shard int, anchors binary, blocks binary, docs binary, places binary, offsets binary, windows binary"
 FOUND = "sure boolean, anchor bigint, doc_id bigint, start bigint, windows int, offset int"
@@ -148,7 +149,7 @@ def _places(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iter
     travel in rows without anchors.
     """
     names = [c.split(" ")[0] for c in PLACES.split(", ")]
-    for batch in batches:
+    for batch in (whole.slice(lo, BATCH_ROWS) for whole in batches for lo in range(0, whole.num_rows, BATCH_ROWS)):
         parts = [_blocks(b, length) for b in text_blocks(batch.column("text"))]
         if not parts:
             continue
@@ -259,7 +260,7 @@ def _sorted_ranges(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the ranges out of each text."""
-    for batch in batches:
+    for batch in (whole.slice(lo, 256) for whole in batches for lo in range(0, whole.num_rows, 256)):
         out: list[tuple[bytes, int, int]] = []
         for text, ranges in zip(batch.column("text"), batch.column("ranges").to_pylist(), strict=True):
             data = (text.as_py() or "").encode("utf-8")
