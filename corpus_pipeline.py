@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm import bpe, decontaminate, line_dedup, near_dup, quality
-from eventlake.llm.text import staged
+from eventlake.llm.text import small, staged
 from eventlake.sources.storage import read_table
 
 
 def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """docs without the rows whose doc_id is in dropped; rows without a doc_id stay."""
-    return docs.join(staged(spark, dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(small(staged(spark, dropped.select("doc_id"), "dropped")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import components
-from eventlake.llm.text import PrefixHash, TextBlock, mix, staged, text_blocks, words
+from eventlake.llm.text import PrefixHash, TextBlock, mix, small, staged, text_blocks, words
 from eventlake.sources.storage import read_table
 
 SHINGLE = 5
@@ -247,8 +247,8 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, least_percent: i
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = staged(spark, keys.join(hubs, "key"), "shared-keys")
     stars = staged(spark, shared.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), "stars")
-    members = shared.select("doc_id").distinct()
-    texts = staged(spark, docs.select("doc_id", "text").join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    members = staged(spark, shared.select("doc_id").distinct(), "members")
+    texts = staged(spark, docs.select("doc_id", "text").join(small(members), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     links = staged(spark, confirmed(stars, texts, least_percent), "star-links")
     grouped = components(spark, links)
 
