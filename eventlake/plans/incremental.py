@@ -2,18 +2,18 @@
 
 All of these rewrite a set of slices that a small driver-side list names
 (slice keys are bounded by dates x registered types, never by row volume).
-New slice contents are first written to a staging table in the shared
-checkpoint folder and then swapped in with dynamic partition overwrite:
-a failure before the swap leaves every slice as it was, and the swap replaces
-each slice whole, so a slice is always wholly old or wholly new.  Rerunning
-with the same input rewrites the same contents.
+Merges and upserts stage the new contents of all touched slices before they
+replace any (:func:`eventlake.sources.storage.replace_slices`), so a job that
+stops part-way leaves the table wholly old or wholly new to the library's
+readers, and the next job completes what was staged.  Rerunning with the same
+input rewrites the same contents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +24,7 @@ from eventlake.operators.dedupe import latest_version
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
 from eventlake.plans.loads import MAX_BROADCAST_SLICES, read_domain_table
 from eventlake.registry import Registry
-from eventlake.sources.storage import NO_MARKERS, SLICE_COLUMNS, empty_slice, write_slices
+from eventlake.sources.storage import NO_MARKERS, SLICE_COLUMNS, finish_swaps, replace_slices, write_slices
 
 SLICE_KEY = list(SLICE_COLUMNS)
 
@@ -50,17 +50,6 @@ def _slices_df(spark: SparkSession, keys: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(list(keys), "year int, month int, day int, event_type string")
 
 
-def _swap_in(spark: SparkSession, content: DataFrame, root: str, staging: str, touched: Sequence[tuple]) -> None:
-    """Stage new contents, then replace each touched slice; touched slices left with no rows are emptied."""
-    content.write.mode("overwrite").options(**NO_MARKERS).parquet(staging)
-    staged = spark.read.parquet(staging)
-    write_slices(staged, root)
-    present = set(_slice_list(staged))
-    for y, m, d, t in touched:
-        if (y, m, d, t) not in present:
-            empty_slice(spark, staged, root, t, date(y, m, d))
-
-
 def batch_rows(
     events: DataFrame,
     registry: Registry,
@@ -103,7 +92,6 @@ def merge_into_slices(
     domain: str,
     root: str,
     batch: DataFrame,
-    staging: str,
 ) -> MergeResult:
     """Merge a batch of new rows into the slices it touches.
 
@@ -112,6 +100,7 @@ def merge_into_slices(
     row per event_id (all null ids one group); other slices are not read or
     written.
     """
+    finish_swaps(spark, root)
     table = read_domain_table(spark, registry, domain, root)
     batch = batch.select(*table.columns)
     touched = _slice_list(batch)
@@ -119,7 +108,7 @@ def merge_into_slices(
     existing = table.join(keys, on=SLICE_KEY, how="left_semi")
     later = [c for c in table.columns if c not in ("timestamp", "event_id", "event_type", "year", "month", "day")]
     merged = latest_version(existing.unionByName(batch), keys=SLICE_KEY + ["event_id"], tiebreak=later)
-    _swap_in(spark, merged, root, staging, touched)
+    replace_slices(merged, root, _slices_df(spark, touched))
     return MergeResult(root, touched)
 
 
@@ -129,7 +118,6 @@ def upsert_by_event_id(
     domain: str,
     root: str,
     batch: DataFrame,
-    staging: str,
 ) -> MergeResult:
     """Keep one current row per event_id across all slices of a table.
 
@@ -144,6 +132,7 @@ def upsert_by_event_id(
     stored row is already the only row of its id and stays untouched, so a
     small batch never shuffles the whole table.
     """
+    finish_swaps(spark, root)
     table = read_domain_table(spark, registry, domain, root)
     cols = table.columns
     incoming = batch.where(F.col("event_id").isNotNull()).select(*cols)
@@ -172,7 +161,7 @@ def upsert_by_event_id(
     winners = ranked.where(F.col("_rank") == 1).select(*cols).join(keys, on=SLICE_KEY, how="left_semi")
     # Rows of other events (null ids included: they match no candidate) stay in their slices.
     others = table.join(keys, on=SLICE_KEY, how="left_semi").join(candidates, "event_id", "left_anti")
-    _swap_in(spark, winners.select(*cols).unionByName(others.select(*cols)), root, staging, touched)
+    replace_slices(winners.select(*cols).unionByName(others.select(*cols)), root, _slices_df(spark, touched))
     ranked.unpersist()
     return MergeResult(root, touched)
 

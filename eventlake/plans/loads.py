@@ -33,8 +33,9 @@ from eventlake.sources.storage import (
     HOURLY_SLICE_COLUMNS,
     SLICE_COLUMNS,
     checkpoint_base,
-    overwrite_slice,
+    finish_swaps,
     read_slices,
+    replace_slices,
     table_schema,
     write_slices,
 )
@@ -153,15 +154,24 @@ def load_day(
 
     The slice is replaced even when the log has no rows for it, which leaves
     it empty, as a daily load that found nothing should.  Every argument is
-    validated before the write starts.
+    validated before the write starts.  A load that fails leaves the old slice
+    in place.
     """
     registry.check(domain, event_type)
     day = parse_load_date(day)
+    finish_swaps(events.sparkSession, root)
+    return _load_slice(events, registry, domain, event_type, day, root)
+
+
+def _load_slice(events: DataFrame, registry: Registry, domain: str, event_type: str, day: date, root: str) -> LoadResult:
     prefix = day.isoformat()
     # The prefix test lets the scan skip row groups; the date test is exact.
     raw = events.where(F.col("timestamp").startswith(prefix))
     typed = domain_rows(raw, registry, domain, [event_type]).where(F.col(EVENT_DATE) == F.lit(day))
-    overwrite_slice(slice_rows(typed), root, event_type, day)
+    key = events.sparkSession.createDataFrame(
+        [(day.year, day.month, day.day, event_type)], "year int, month int, day int, event_type string"
+    )
+    replace_slices(slice_rows(typed), root, key)
     return LoadResult(domain, root, [(event_type, day)], 0)
 
 
@@ -210,10 +220,12 @@ def load_date_all_types(
     cond = F.lit(False)
     for d, t in pairs:
         cond = cond | ((F.col("domain") == d) & (F.col("event_type") == t))
+    for name in registry.domains:
+        finish_swaps(events.sparkSession, roots[name])
     checkpoint_base(events.sparkSession)
     day_rows = events.where(F.col("timestamp").startswith(day.isoformat()) & cond).checkpoint(eager=True)
     return _concurrently(
-        {(d, t): (lambda d=d, t=t: load_day(day_rows, registry, d, t, day, roots[d])) for d, t in pairs}
+        {(d, t): (lambda d=d, t=t: _load_slice(day_rows, registry, d, t, day, roots[d])) for d, t in pairs}
     )
 
 

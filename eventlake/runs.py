@@ -399,7 +399,7 @@ def incremental_slice_merge_run(spark: SparkSession, tables_dir: str) -> DataFra
     batch = incremental.slice_form(
         incremental.batch_rows(_events(spark, tables_dir), registry, "account", received_from=INCREMENTAL_CUTOFF)
     )
-    incremental.merge_into_slices(spark, registry, "account", root, batch, f"{base}/staging")
+    incremental.merge_into_slices(spark, registry, "account", root, batch)
     return loads.read_domain_table(spark, registry, "account", root)
 
 
@@ -411,7 +411,7 @@ def upsert_by_event_id_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = incremental.slice_form(
         incremental.batch_rows(_events(spark, tables_dir), registry, "account", received_from=INCREMENTAL_CUTOFF)
     )
-    incremental.upsert_by_event_id(spark, registry, "account", root, batch, f"{base}/staging")
+    incremental.upsert_by_event_id(spark, registry, "account", root, batch)
     return loads.read_domain_table(spark, registry, "account", root)
 
 

@@ -5,10 +5,18 @@ Each domain has its own table root, laid out as
 unpadded integers.  Spark discovers these ``key=value`` directories as
 partition columns, so a filter on date or type prunes whole directories.
 
-Writers replace slices, never merge them: dynamic partition overwrite
-replaces exactly the slices present in the written rows and leaves every
-other slice alone, and each replaced slice is swapped in when the job
-commits.  No success marker files are written.
+Writers replace slices and leave every other slice alone.  There are two ways:
+
+* :func:`write_slices` overwrites the slices present in the written rows.  It
+  is for slices rebuilt from the event log.  Spark removes an old slice just
+  before it moves the new one in, so after a crash at that point the slice is
+  missing until the load is run again.
+* :func:`replace_slices` is for contents that the table alone holds, as in
+  merges.  It writes them in full to a ``_swap-<id>`` folder under the root
+  before it touches a slice.  From then on :func:`read_slices` gives the new
+  contents, and the next writer completes a replacement that was cut short.
+
+A table has one writing job at a time.  Slices hold no success marker files.
 """
 
 from __future__ import annotations
@@ -23,6 +31,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 SLICE_COLUMNS = ("year", "month", "day", "event_type")
 HOURLY_SLICE_COLUMNS = ("year", "month", "day", "hour", "event_type")
+SWAP_PREFIX = "_swap-"  # Spark's readers pass over folders that begin with an underscore
 NO_MARKERS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # Characters Spark escapes as %XX in partition directory names.
@@ -89,11 +98,26 @@ def _read_schema(flat: StructType, slice_columns: Sequence[str]) -> StructType:
     return StructType(data + parts)
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds a path, and the path as that file system takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    files, p = _located(spark, path)
+    return files.exists(p)
+
+
+def pending_swaps(spark: SparkSession, root: str) -> list[str]:
+    """Replacements under a table root that are staged in full but not carried out."""
+    files, p = _located(spark, root)
+    if not files.exists(p):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(p)]
+    swaps = [f"{root.rstrip('/')}/{name}" for name in sorted(names) if name.startswith(SWAP_PREFIX)]
+    return [s for s in swaps if path_exists(spark, f"{s}/slices/_SUCCESS") and not path_exists(spark, f"{s}/done")]
 
 
 def read_slices(
@@ -106,16 +130,27 @@ def read_slices(
 
     The schema is declared, so partition values come back as int and string
     without an inference pass.  A root that does not exist yet reads as empty.
+    Slices whose replacement was cut short are read from its staged contents.
     """
     schema = _read_schema(flat, slice_columns)
     order = [f.name for f in table_schema(flat, slice_columns).fields]
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema).select(*order)
-    return spark.read.schema(schema).option("basePath", root).parquet(root).select(*order)
+    table = spark.read.schema(schema).option("basePath", root).parquet(root).select(*order)
+    for swap in pending_swaps(spark, root):
+        kept = table.join(spark.read.parquet(f"{swap}/slices"), list(SLICE_COLUMNS), "left_anti").select(*order)
+        table = kept.unionByName(spark.read.parquet(f"{swap}/rows").select(*order))
+    return table
 
 
 def write_slices(df: DataFrame, root: str, slice_columns: Sequence[str] = SLICE_COLUMNS) -> None:
-    """Replace exactly the slices present in ``df`` under ``root``.
+    """Replace exactly the slices present in ``df`` under ``root``, once earlier replacements are complete."""
+    finish_swaps(df.sparkSession, root)
+    _overwrite_slices(df, root, slice_columns)
+
+
+def _overwrite_slices(df: DataFrame, root: str, slice_columns: Sequence[str]) -> None:
+    """Write ``df`` over the slices it holds.
 
     Rows are first rebalanced by slice, so a slice is written by few tasks
     and lands in few files; adaptive execution splits a slice that holds a
@@ -144,6 +179,40 @@ def overwrite_slice(
     data.write.mode("overwrite").options(**NO_MARKERS).parquet(slice_path(root, event_type, day, hour))
 
 
+def replace_slices(content: DataFrame, root: str, slices: DataFrame) -> None:
+    """Make ``content`` the rows of the given slices; a slice it has no rows for is left empty.
+
+    A failure before everything is staged leaves the table as it was.  After
+    that the replacement holds, whether this call or a later writer completes it.
+    """
+    spark = content.sparkSession
+    swap = f"{root.rstrip('/')}/{SWAP_PREFIX}{uuid.uuid4().hex}"
+    content.write.options(**NO_MARKERS).parquet(f"{swap}/rows")
+    # The marker of this second write says that the replacement is staged in full.
+    marked = dict.fromkeys(NO_MARKERS, "true")
+    slices.select(*SLICE_COLUMNS).distinct().write.options(**marked).parquet(f"{swap}/slices")
+    _carry_out(spark, swap, root)
+    for path in (f"{swap}/slices/_SUCCESS", swap):  # without its marker, a half-removed folder is not pending
+        files, p = _located(spark, path)
+        files.delete(p, True)
+
+
+def _carry_out(spark: SparkSession, swap: str, root: str) -> None:
+    """Put staged contents in place; doing so again gives the same slices."""
+    rows, slices = spark.read.parquet(f"{swap}/rows"), spark.read.parquet(f"{swap}/slices")
+    _overwrite_slices(rows, root, SLICE_COLUMNS)
+    for key in slices.join(rows, list(SLICE_COLUMNS), "left_anti").toLocalIterator():
+        empty_slice(spark, rows, root, key.event_type, date(key.year, key.month, key.day))
+
+
+def finish_swaps(spark: SparkSession, root: str) -> None:
+    """Complete replacements that an earlier job staged but did not carry out to the end."""
+    for swap in pending_swaps(spark, root):
+        _carry_out(spark, swap, root)
+        files, p = _located(spark, f"{swap}/done")
+        files.create(p).close()
+
+
 def empty_slice(spark: SparkSession, df: DataFrame, root: str, event_type: str, day: date) -> None:
     """Empty one slice if it holds anything; a slice with no folder is already empty."""
     if path_exists(spark, slice_path(root, event_type, day)):

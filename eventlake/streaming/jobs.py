@@ -70,7 +70,7 @@ def run_load_stream(
             rows = slice_form(domain_rows(batch, registry, domain))
             if rows.isEmpty():
                 continue
-            merge_into_slices(spark, registry, domain, roots[domain], rows, f"{work}/staging/{batch_id}/{domain}")
+            merge_into_slices(spark, registry, domain, roots[domain], rows)
 
     query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return _run(query)

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
+
+import pytest
+from pyspark.sql import functions as F
 
 from eventlake.plans import incremental, loads, requests
 from eventlake.registry import Registry
+from eventlake.sources import storage
 from tests.events import account, log
 
 REG = Registry.default()
@@ -32,11 +37,11 @@ def test_merge_rewrites_only_touched_slices_and_reruns_to_the_same_table(spark,
     events = log(spark, [account("a", "2024-03-01T05:00:00", new="SUSPENDED", received=LATE),
                          account("d", "2024-03-04T01:00:00", received=LATE)])
     batch = incremental.slice_form(incremental.batch_rows(events, REG, "account", received_from=CUTOFF))
-    result = incremental.merge_into_slices(spark, REG, "account", root, batch, f"{folder}/stage1")
+    result = incremental.merge_into_slices(spark, REG, "account", root, batch)
     assert sorted(result.slices) == [(2024, 3, 1, "status-change"), (2024, 3, 4, "status-change")]
     after = _table(spark, root)
     assert {r.event_id: r.data_new_status for r in after} == {"a": "SUSPENDED", "b": "CLOSED", "c": "CLOSED", "d": "CLOSED"}
-    incremental.merge_into_slices(spark, REG, "account", root, batch, f"{folder}/stage2")
+    incremental.merge_into_slices(spark, REG, "account", root, batch)
     assert _table(spark, root) == after
 
 
@@ -44,14 +49,60 @@ def test_upsert_moves_an_event_to_its_new_slice_once(spark, folder):
     root = _store(spark, folder)
     events = log(spark, [account("b", "2024-03-05T01:00:00", received=LATE)])
     batch = incremental.slice_form(incremental.batch_rows(events, REG, "account", received_from=CUTOFF))
-    moved = incremental.upsert_by_event_id(spark, REG, "account", root, batch, f"{folder}/s1")
+    moved = incremental.upsert_by_event_id(spark, REG, "account", root, batch)
     assert sorted(moved.slices) == [(2024, 3, 2, "status-change"), (2024, 3, 5, "status-change")]
     rows = _table(spark, root)
     assert sorted((r.event_id, r.day) for r in rows) == [("a", 1), ("b", 5), ("c", 3)]
-    again = incremental.upsert_by_event_id(spark, REG, "account", root, batch, f"{folder}/s2")
+    again = incremental.upsert_by_event_id(spark, REG, "account", root, batch)
     assert again.slices == [] and _table(spark, root) == rows
 
 
+def _stop_half_way(monkeypatch, root, day):
+    """Make the next replacement stop after it has removed one old slice."""
+
+    def stop(spark, swap, table):
+        shutil.rmtree(storage.slice_path(root, "status-change", day))
+        raise InterruptedError("stopped between removing and replacing a slice")
+
+    monkeypatch.setattr(storage, "_carry_out", stop)
+
+
+def test_a_merge_that_stops_half_way_loses_nothing(spark, folder, monkeypatch):
+    root = _store(spark, folder)
+    batch = incremental.slice_form(incremental.batch_rows(
+        log(spark, [account("d", "2024-03-01T05:00:00", received=LATE)]), REG, "account"))
+    with monkeypatch.context() as patch:
+        _stop_half_way(patch, root, dt.date(2024, 3, 1))
+        with pytest.raises(InterruptedError):
+            incremental.merge_into_slices(spark, REG, "account", root, batch)
+    merged = [("a", 1), ("b", 2), ("c", 3), ("d", 1)]
+    assert sorted((r.event_id, r.day) for r in _table(spark, root)) == merged
+    incremental.merge_into_slices(spark, REG, "account", root, batch)
+    assert storage.pending_swaps(spark, root) == []
+    assert sorted((r.event_id, r.day) for r in spark.read.parquet(root).collect()) == merged
+
+
+def test_a_later_load_is_not_undone_by_a_replacement_that_stopped(spark, folder, monkeypatch):
+    root = _store(spark, folder)
+    day = dt.date(2024, 3, 1)
+    with monkeypatch.context() as patch:
+        _stop_half_way(patch, root, day)
+        with pytest.raises(InterruptedError):
+            loads.load_day(log(spark, []), REG, "account", "status-change", day, root)
+    assert [r.event_id for r in _table(spark, root)] == ["b", "c"]
+    loads.backfill(log(spark, [account("z", "2024-03-01T01:00:00")]), REG, "account", root)
+    assert sorted(r.event_id for r in _table(spark, root)) == ["b", "c", "z"]
+
+
+def test_a_daily_load_that_fails_leaves_the_old_slice(spark, folder):
+    root = _store(spark, folder)
+    before = _table(spark, root)
+    failing = log(spark, [account("x", "2024-03-01T01:00:00")]).withColumn("event_id", F.raise_error(F.lit("unreadable")).cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        loads.load_day(failing, REG, "account", "status-change", "2024-03-01", root)
+    assert _table(spark, root) == before
+
+
 def test_resume_skips_committed_slices_and_a_second_resume_writes_nothing(spark, folder):
     events = log(spark, [account("a", "2024-03-01T01:00:00"), account("b", "2024-03-02T01:00:00"),
                          account("c", "2024-03-03T01:00:00")])
