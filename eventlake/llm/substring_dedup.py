@@ -162,7 +162,8 @@ def _places(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iter
         twice[order[:-1]] |= same
         columns = (found["anchor"], found["bytes"], ids, found["start"].astype(np.uint32),
                    (found["offset"] + 128 * twice).astype(np.uint8), found["windows"].astype(np.uint8))
-        shard = (((found["anchor"] >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
+        # anchors are least hashes, so they crowd near zero until their bits are spread anew
+        shard = (((mix(found["anchor"]) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
         for settled in (False, True):
             own = np.flatnonzero(again == settled)
             own = own[np.argsort(shard[own], kind="stable")]
