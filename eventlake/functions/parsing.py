@@ -30,6 +30,12 @@ INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal text: optional sign, digits with an optional point, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# JSON text from the last match up to the next number, passing over strings whole; the second also passes integers.
+JSON_STRING = r"""(?s:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+JSON_UP_TO_NUMBER = rf"""\G((?:{JSON_STRING}|[^"'0-9-]++)*+)"""
+JSON_UP_TO_FRACTION = rf"""\G((?:{JSON_STRING}|[^"'0-9-]++|-?[0-9]++(?![.eE]))*+)"""
+JSON_NUMBER = r"(-?[0-9][0-9.eE+-]*+)"
+
 AMOUNT_TYPE = DecimalType(10, 2)
 
 
@@ -112,6 +118,19 @@ def date_path(day: Column | str) -> Column:
     return F.date_format(_col(day), "yyyy/MM/dd/")
 
 
+def numbers_as_text(line: Column | str) -> Column:
+    """JSON text with each number put in quotes, so that readers of text fields give it as written.
+
+    Spark's ``from_json`` would turn 7.10 into 7.1 and 1e3 into 1000.0.
+    """
+    return F.regexp_replace(_col(line), JSON_UP_TO_NUMBER + JSON_NUMBER, '$1"$2"')
+
+
+def fractions_marked(line: Column | str) -> Column:
+    """JSON text with 0.5 for each number that has a fraction or exponent, which variants else drop from 5.0."""
+    return F.regexp_replace(_col(line), JSON_UP_TO_FRACTION + JSON_NUMBER, "$1 0.5")
+
+
 def json_problem(line: Column | str) -> Column:
     """Why a delivered line is not one JSON object, or null when it is one.
 
