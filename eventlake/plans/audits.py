@@ -194,9 +194,10 @@ def store_drift(events: DataFrame, registry: Registry, landed: DataFrame, domain
     """Events that differ between a landed table and a fresh load of the same slices."""
     key = ["event_type", "year", "month", "day", "event_id"]
     landed_slices = landed.select("event_type", "year", "month", "day").distinct()
-    fresh = slice_rows(domain_rows(events, registry, domain)).join(
-        landed_slices, on=["event_type", "year", "month", "day"], how="left_semi"
-    )
+    typed = domain_rows(events, registry, domain)
+    day = typed[EVENT_DATE]
+    landed_day = [F.year(day) == landed_slices.year, F.month(day) == landed_slices.month, F.dayofmonth(day) == landed_slices.day]
+    fresh = slice_rows(typed.join(landed_slices, [typed.event_type == landed_slices.event_type, *landed_day], "left_semi"))
     data_cols = [c for c in fresh.columns if c not in key]
     f = fresh.where(F.col("event_id").isNotNull()).select(
         *key, *[F.col(c).alias(f"f_{c}") for c in data_cols], F.lit(True).alias("f_present")

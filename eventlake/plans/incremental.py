@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.parsing import utc_literal
 from eventlake.operators.dedupe import latest_version
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
-from eventlake.plans.loads import MAX_BROADCAST_SLICES, read_domain_table
+from eventlake.plans.loads import read_domain_table
 from eventlake.registry import Registry
 from eventlake.sources.storage import NO_MARKERS, SLICE_COLUMNS, finish_swaps, replace_slices, write_slices
 
@@ -33,23 +33,21 @@ def _instant(value: datetime | str) -> Column:
     return utc_literal(value)
 
 
-def _small(df: DataFrame, n: int) -> DataFrame:
-    """Broadcast a side whose row count is known to be within the slice bound."""
-    return F.broadcast(df) if n <= MAX_BROADCAST_SLICES else df
-
-
 def _slice_list(df: DataFrame) -> list[tuple]:
     """Distinct slice keys of ``df``; bounded by dates x registered types."""
-    rows = df.select(*SLICE_KEY).distinct().limit(MAX_BROADCAST_SLICES * 10 + 1).collect()
-    if len(rows) > MAX_BROADCAST_SLICES * 10:
-        raise ValueError("more slices than any calendar of registered types can hold")
-    return [tuple(r) for r in rows]
+    return [tuple(r) for r in df.select(*SLICE_KEY).distinct().collect()]
 
 
 def _slices_df(spark: SparkSession, keys: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(list(keys), "year int, month int, day int, event_type string")
 
 
+def _rows_of_slices(typed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Dated rows of the given slices only, so that no other slice is de-duplicated."""
+    wanted = keys.select("event_type", F.make_date("year", "month", "day").alias(EVENT_DATE))
+    return typed.join(wanted, ["event_type", EVENT_DATE], "left_semi").select(*typed.columns)
+
+
 def batch_rows(
     events: DataFrame,
     registry: Registry,
@@ -104,7 +102,7 @@ def merge_into_slices(
     table = read_domain_table(spark, registry, domain, root)
     batch = batch.select(*table.columns)
     touched = _slice_list(batch)
-    keys = _small(_slices_df(spark, touched), len(touched))
+    keys = _slices_df(spark, touched)
     existing = table.join(keys, on=SLICE_KEY, how="left_semi")
     later = [c for c in table.columns if c not in ("timestamp", "event_id", "event_type", "year", "month", "day")]
     merged = latest_version(existing.unionByName(batch), keys=SLICE_KEY + ["event_id"], tiebreak=later)
@@ -157,7 +155,7 @@ def upsert_by_event_id(
     if not touched:
         ranked.unpersist()
         return MergeResult(root, [])
-    keys = _small(_slices_df(spark, touched), len(touched))
+    keys = _slices_df(spark, touched)
     winners = ranked.where(F.col("_rank") == 1).select(*cols).join(keys, on=SLICE_KEY, how="left_semi")
     # Rows of other events (null ids included: they match no candidate) stay in their slices.
     others = table.join(keys, on=SLICE_KEY, how="left_semi").join(candidates, "event_id", "left_anti")
@@ -203,9 +201,7 @@ def reload_slices(
     touched = _slice_list(keys)
     if not touched:
         return []
-    small = _small(_slices_df(spark, touched), len(touched))
-    current = slice_rows(domain_rows(events, registry, domain)).join(small, on=SLICE_KEY, how="left_semi")
-    write_slices(current, root)
+    write_slices(slice_rows(_rows_of_slices(domain_rows(events, registry, domain), _slices_df(spark, touched))), root)
     return touched
 
 
@@ -248,18 +244,16 @@ def resume_backfill(
         event_types = sorted(t for d, t in types if d == domain)
         for t in event_types:
             registry.check(domain, t)
-        current = slice_rows(domain_rows(events, registry, domain, event_types))
-        dated = current.withColumn("slice_date", F.make_date("year", "month", "day")).withColumn(
-            "domain", F.lit(domain)
-        )
-        todo = dated.join(F.broadcast(done), on=["domain", "event_type", "slice_date"], how="left_anti")
-        todo_keys = _slice_list(todo)
+        typed = domain_rows(events, registry, domain, event_types)
+        in_log = typed.where(F.col(EVENT_DATE).isNotNull()).select("event_type", EVENT_DATE).distinct()
+        committed = done.where(F.col("domain") == domain).select("event_type", F.col("slice_date").alias(EVENT_DATE))
+        todo_keys = _slice_list(slice_form(in_log.join(committed, ["event_type", EVENT_DATE], "left_anti")))
         if not todo_keys:
             continue
         _journal(spark, journal_path, domain, todo_keys, "started", None)
-        write_slices(todo.drop("slice_date").select(*current.columns), roots[domain])
+        write_slices(slice_rows(_rows_of_slices(typed, _slices_df(spark, todo_keys))), roots[domain])
         table = read_domain_table(spark, registry, domain, roots[domain])
-        keys = _small(_slices_df(spark, todo_keys), len(todo_keys))
+        keys = _slices_df(spark, todo_keys)
         counts = (
             table.join(keys, on=SLICE_KEY, how="left_semi")
             .groupBy(*SLICE_KEY)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
-from eventlake.plans.loads import MAX_BROADCAST_SLICES, observed, read_domain_table
+from eventlake.plans.loads import observed, read_domain_table
 from eventlake.registry import Registry
 from eventlake.sources.storage import empty_slice, write_slices
 
@@ -80,22 +80,17 @@ def run_requests(
         current = slice_rows(needed).observe(seen, F.collect_set(F.struct("event_type", "year", "month", "day")).alias("s"))
         write_slices(current, roots[domain])
         written = {(r["event_type"], r["year"], r["month"], r["day"]) for r in observed(seen, "s", [])}
-        if len(written) > MAX_BROADCAST_SLICES:
-            raise ValueError("more slices than any calendar of registered types can hold")
         # Rows per written slice, from the written files' footers.
         keys = spark.createDataFrame(sorted(written), "event_type string, year int, month int, day int")
         counts = (
             read_domain_table(spark, registry, domain, roots[domain])
-            .join(F.broadcast(keys), ["event_type", "year", "month", "day"], "left_semi")
+            .join(keys, ["event_type", "year", "month", "day"], "left_semi")
             .groupBy("event_type", "year", "month", "day")
             .agg(F.count(F.lit(1)).alias("rows"))
         )
         counts = counts.withColumn("domain", F.lit(domain)).withColumn("slice_date", F.make_date("year", "month", "day"))
         # Daily requests for dates without rows empty their slice.
-        requested = daily_dates.limit(MAX_BROADCAST_SLICES + 1).collect()
-        if len(requested) > MAX_BROADCAST_SLICES:
-            raise ValueError("too many daily requests")
-        for r in requested:
+        for r in daily_dates.toLocalIterator():
             day = r[EVENT_DATE]
             if (r.event_type, day.year, day.month, day.day) not in written:
                 empty_slice(spark, current, roots[domain], r.event_type, day)
