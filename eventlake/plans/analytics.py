@@ -10,9 +10,9 @@ group's values are ever gathered in one place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import sys
+from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,6 +23,7 @@ from eventlake.functions.parsing import event_date
 from eventlake.operators.blocks import quantile_blocks
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
 from eventlake.registry import Registry
+from eventlake.sources.storage import scratch_dir
 
 # The per-partition summaries below run in Python workers; ship this module's
 # code with them so executors need no installed copy of the package.
@@ -34,6 +35,13 @@ def current_rows(events: DataFrame, registry: Registry, domain: str, event_types
     return slice_rows(domain_rows(events, registry, domain, event_types))
 
 
+def _kept(df: DataFrame, label: str) -> DataFrame:
+    """Written once to the shared scratch folder and read back, for inputs that several steps use."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _event_date(df: DataFrame):
     return F.make_date("year", "month", "day")
 
@@ -258,13 +266,15 @@ def payment_amount_anomalies(payments: DataFrame, threshold: float = 3.5) -> Dat
     rows = payments.where(F.col("data_id").isNotNull() & F.col("data_amount").isNotNull()).withColumn(
         "amount", F.col("data_amount").cast("double")
     )
-    med = rows.groupBy("data_id").agg(
+    # Stored sides are shuffled anew for each join, or copied if small, so a busy account can be split.
+    rows = _kept(rows, "payments")
+    med = _kept(rows.groupBy("data_id").agg(
         F.percentile_approx("amount", 0.5, 10_000).alias("median"), F.count(F.lit(1)).alias("history")
-    )
+    ), "medians")
     with_med = rows.join(med, "data_id")
-    mad = with_med.groupBy("data_id").agg(
+    mad = _kept(with_med.groupBy("data_id").agg(
         F.percentile_approx(F.abs(F.col("amount") - F.col("median")), 0.5, 10_000).alias("mad")
-    )
+    ), "deviations")
     scored = with_med.join(mad, "data_id")
     score = F.when((F.col("history") >= 3) & (F.col("mad") > 0), F.lit(0.6745) * (F.col("amount") - F.col("median")) / F.col("mad"))
     return scored.select(
@@ -274,39 +284,63 @@ def payment_amount_anomalies(payments: DataFrame, threshold: float = 3.5) -> Dat
     )
 
 
-def daily_volume_forecast(history: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
+def daily_volume_forecast(history: DataFrame, horizon: int = 7, fade: float = 0.7) -> DataFrame:
     """Forecast daily event counts per event type for the next ``horizon`` days.
 
     ``history`` has (event_type, event_date, events).  The forecast for a day
-    is the mean count on the same weekday over the last ``weeks`` weeks of
-    history, scaled by the ratio of the latest week's volume to that
-    period's weekly mean, a seasonal-naive model with a level correction.
-    Days without events count as zero.
+    is the mean count on the same weekday over the whole history, each week
+    weighing ``fade`` times the week after it.  Days without events count as
+    zero.  weekday_mean is the plain mean.
     """
-    last = history.groupBy("event_type").agg(F.max("event_date").alias("last_date"))
-    span = weeks * 7
-    days = last.select(
-        "event_type", "last_date", F.explode(F.sequence(F.date_sub("last_date", span - 1), F.col("last_date"))).alias("event_date")
+    history = _kept(history, "daily-counts")
+    span = history.groupBy("event_type").agg(F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"))
+    days = span.select("event_type", "last_date", F.explode(F.sequence("first_date", "last_date")).alias("event_date"))
+    events = F.coalesce(F.col("events"), F.lit(0))
+    weight = F.pow(F.lit(fade), F.floor(F.datediff("last_date", "event_date") / 7))
+    by_weekday = days.join(history, ["event_type", "event_date"], "left").groupBy(
+        "event_type", F.dayofweek("event_date").alias("weekday")
+    ).agg((F.sum(weight * events) / F.sum(weight)).alias("forecast"), F.avg(events).alias("weekday_mean"))
+    future = span.select(
+        "event_type", F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))).alias("forecast_date")
+    ).withColumn("weekday", F.dayofweek("forecast_date"))
+    out = future.join(by_weekday, ["event_type", "weekday"], "left")
+    return out.select(
+        "event_type", "forecast_date", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("forecast", "weekday_mean")]
     )
-    filled = days.join(history, ["event_type", "event_date"], "left").select(
-        "event_type", "last_date", "event_date", F.coalesce(F.col("events"), F.lit(0)).alias("events")
+
+
+def payment_velocity_alerts(payments: DataFrame, multiple: Decimal = Decimal("1.5")) -> DataFrame:
+    """Accounts whose payments in some rolling hour exceed ``multiple`` times their own daily mean.
+
+    The hour may begin at any instant and leaves out its end.  Payments are
+    counted per account and instant first.  Each clock hour of an account is
+    then a group of its own that also holds the counts of the hour after it,
+    so a busy account is spread over many tasks.  peak_start is the earliest
+    payment that begins an hour with the most payments.
+    """
+    hour = 3_600_000_000
+    moments = (
+        payments.where(F.col("data_id").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy(F.col("data_id").alias("account"), F.unix_micros("timestamp").alias("at"), _event_date(payments).alias("event_date"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    recent = F.datediff("last_date", "event_date") < 7
-    level = filled.groupBy("event_type").agg(
-        (F.sum(F.when(recent, F.col("events")).otherwise(0)) / (F.sum("events") / F.lit(weeks))).alias("level")
+    own = F.floor(F.col("at") / hour)
+    spread = moments.select("account", "at", "n", own.alias("own"), F.explode(F.array(own, own - 1)).alias("clock_hour"))
+    ahead = Window.partitionBy("account", "clock_hour").orderBy("at").rangeBetween(0, hour - 1)
+    peaks = (
+        spread.withColumn("in_hour", F.sum("n").over(ahead))
+        .where(F.col("own") == F.col("clock_hour"))
+        .groupBy("account")
+        .agg(F.max(F.struct("in_hour", (-F.col("at")).alias("back"))).alias("peak"))
     )
-    by_weekday = filled.groupBy("event_type", F.dayofweek("event_date").alias("weekday")).agg(
-        F.avg("events").alias("mean")
+    usual = (
+        moments.groupBy("account", "event_date").agg(F.sum("n").alias("n"))
+        .groupBy("account").agg(F.sum("n").alias("payments"), F.count("event_date").alias("active_days"))
     )
-    future = last.select(
-        "event_type", F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))).alias("forecast_date")
-    ).withColumn("weekday", F.dayofweek("forecast_date"))
-    out = future.join(by_weekday, ["event_type", "weekday"]).join(level, "event_type")
-    return out.select(
-        "event_type",
-        "forecast_date",
-        (F.col("mean") * F.coalesce(F.col("level"), F.lit(1.0))).alias("forecast"),
-        F.col("mean").alias("weekday_mean"),
+    found = usual.join(peaks, "account").where(F.col("peak.in_hour") * F.col("active_days") > F.lit(multiple) * F.col("payments"))
+    return found.select(
+        "account", "payments", "active_days", (F.col("payments") / F.col("active_days")).alias("daily_mean"),
+        F.col("peak.in_hour").alias("peak_hour_payments"), F.timestamp_micros(-F.col("peak.back")).alias("peak_start"),
     )
 
 

@@ -484,6 +484,25 @@ SELECT event_date, rank, account, events FROM (
 ) WHERE rank <= 10"""
 )
 
+PAYMENT_VELOCITY_ALERTS = (
+    _with(TYPED, PAYMENT_ROWS, PAYMENT_TABLE)
+    + """,
+hours AS (
+  SELECT data_id AS account, timestamp, make_date(year, month, day) AS event_date,
+         count(*) OVER (PARTITION BY data_id ORDER BY epoch_us(timestamp)
+                        RANGE BETWEEN CURRENT ROW AND 3599999999 FOLLOWING) AS in_hour
+  FROM payment_table WHERE data_id IS NOT NULL AND timestamp IS NOT NULL
+),
+accounts AS (
+  SELECT account, count(*) AS payments, count(DISTINCT event_date) AS active_days, max(in_hour) AS peak
+  FROM hours GROUP BY account
+)
+SELECT a.account, payments, active_days, payments / active_days AS daily_mean, peak AS peak_hour_payments,
+       min(h.timestamp) AS peak_start
+FROM accounts a JOIN hours h ON h.account = a.account AND h.in_hour = a.peak
+WHERE 2 * peak * active_days > 3 * payments GROUP BY ALL"""
+)
+
 ACCOUNT_PAYMENT_FLOWS = (
     _with(TYPED, PAYMENT_ROWS, PAYMENT_TABLE)
     + """
@@ -739,6 +758,7 @@ BY_JOB = {
     "status_transition_counts": STATUS_TRANSITION_COUNTS,
     "invalid_status_transitions": INVALID_STATUS_TRANSITIONS,
     "hot_accounts_daily": HOT_ACCOUNTS_DAILY,
+    "payment_velocity_alerts": PAYMENT_VELOCITY_ALERTS,
     "account_payment_flows": ACCOUNT_PAYMENT_FLOWS,
     "account_net_flow": ACCOUNT_NET_FLOW,
     "validate_load_request": VALIDATE_LOAD_REQUEST,

@@ -328,6 +328,11 @@ def payment_amount_anomalies_run(spark: SparkSession, tables_dir: str) -> DataFr
     return analytics.payment_amount_anomalies(_payments(spark, tables_dir))
 
 
+def payment_velocity_alerts_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with more payments in one rolling hour than one and a half times their daily mean."""
+    return analytics.payment_velocity_alerts(_payments(spark, tables_dir))
+
+
 def daily_volume_forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next week's daily event counts per event type, from the loaded history."""
     registry = _registry(spark, tables_dir)

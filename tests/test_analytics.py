@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import statistics
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from eventlake import runs
@@ -84,19 +84,20 @@ def test_anomaly_scores_match_median_and_mad(spark):
     assert [k for k, r in out.items() if r.anomaly] == ["a5"]
 
 
-def test_forecast_is_the_scaled_weekday_mean(spark):
+def test_forecast_beats_repeating_the_last_week(spark):
+    draw = random.Random(7)
     start = dt.date(2024, 3, 1)
-    history = [("payment-to", start + dt.timedelta(days=i), 10 + (i % 7) + i // 7) for i in range(35)]
-    df = spark.createDataFrame(history, "event_type string, event_date date, events long")
-    got = {r.forecast_date: r.forecast for r in analytics.daily_volume_forecast(df).collect()}
-    pdf = pd.DataFrame(history, columns=["event_type", "event_date", "events"]).tail(28)
-    level = pdf.tail(7)["events"].sum() / (pdf["events"].sum() / 4)
-    last = history[-1][1]
-    assert len(got) == 7
-    for k in range(1, 8):
-        day = last + dt.timedelta(days=k)
-        same = pdf[pd.to_datetime(pdf["event_date"]).dt.dayofweek == pd.Timestamp(day).dayofweek]["events"].mean()
-        assert abs(got[day] - same * level) < 1e-9
+    counts = {
+        (f"type-{k}", start + dt.timedelta(days=i)): 100 + 20 * (i % 7) + draw.randint(-15, 15) for k in range(30) for i in range(84)
+    }
+    end = start + dt.timedelta(days=77)
+    known = [(*key, n) for key, n in counts.items() if key[1] < end]
+    df = spark.createDataFrame(known, "event_type string, event_date date, events long")
+    got = {(r.event_type, r.forecast_date): r.forecast for r in analytics.daily_volume_forecast(df).collect()}
+    held_out = {key: n for key, n in counts.items() if key[1] >= end}
+    assert got.keys() == held_out.keys()
+    error = sum(abs(got[key] - n) for key, n in held_out.items())
+    assert error < sum(abs(counts[name, day - dt.timedelta(days=7)] - n) for (name, day), n in held_out.items())
 
 
 def test_balance_timeline_matches_a_running_sum(spark, tables):
