@@ -170,6 +170,18 @@ def test_license_notices(docs, empty, rows):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    named = {"GNU Lesser General Public License, version 3": "LGPL-3.0", "GNU General Public License, version 2": "GPL-2.0",
+             "GNU Affero General Public License, version 3": "AGPL-3.0", "GNU General Public License, version 7": None}
+    short = [(f"It is licensed under the {name}.", spdx) for name, spdx in named.items()]
+    short += [("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"), ("Licensed under the ISC License.", "ISC")]
+    full = [(text, spdx) for spdx, text in licenses.NOTICES if len(text) > 400]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "ISC", "LGPL-2.1", "AGPL-3.0", "GPL-2.0", "CC0-1.0", "Unlicense"} <= {s for _, s in full}
+    texts = spark.createDataFrame([(i, f"Some prose. {t}\nMore prose.") for i, (t, _) in enumerate(short + full)], "doc_id int, text string")
+    found = sorted((r.doc_id, r.license, r.coverage) for r in licenses.scan_licenses(texts).collect())
+    assert found == [(i, spdx, 1.0) for i, (_, spdx) in enumerate(short + full) if spdx]
+
+
 def test_language_model_scores(docs, empty, rows):
     texts = {i: [*re.findall(WORD, _lower(t)), None] for i, t, *_ in rows}
     held = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i in texts}
