@@ -34,8 +34,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return _without(spark, docs, near_dup.group_near_duplicates(spark, docs).where("NOT kept"))
+    """One document of each group of near-duplicates, linked from four fifths of shared shingles on."""
+    return _without(spark, docs, near_dup.group_near_duplicates(spark, docs, least_percent=80).where("NOT kept"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

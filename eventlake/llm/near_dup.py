@@ -1,13 +1,14 @@
 """Near-duplicate documents: MinHash signatures joined within a Hamming distance.
 
-A document is the set of its distinct 5-word shingles.  Its signature is 32
-symbols of 16 bits, the low bits of 32 minimum hashes; two signatures differ in
-about as large a share of symbols as the sets do.  At the linking similarity
-0.85, more than 15 differing symbols are a matter of a few in a million, so
-pairs up to that distance are candidates.
-
-To find them all, signatures are cut into 8 chunks: of 15 differences, some
-chunk holds one at most.  Every chunk is filed once for each symbol that may
+A document is the set of its distinct 5-word shingles.  Its signature is a row
+of 16-bit symbols, the low bits of as many minimum hashes; two signatures differ
+in about as large a share of symbols as the sets do.  Pairs that differ in less
+than half of the symbols are candidates.  The signature is as long as it takes
+for a pair at the linking similarity to be beyond that only a few times in a
+million: 32 symbols for 0.85, more for less.
+
+To find them all, signatures are cut into chunks of four symbols: with less
+than half of them different, some chunk holds one difference at most.  Every chunk is filed once for each symbol that may
 differ, with that symbol left out, so any pair within the distance meets under
 some key.  Under each key, documents are first compared with one of them only.
 What remains are keys whose documents are not yet in one component; there
@@ -18,6 +19,7 @@ are one document throughout, so no group is ever expanded into all its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -31,18 +33,31 @@ from eventlake.llm.text import PrefixHash, TextBlock, mix, small, staged, text_b
 from eventlake.sources.storage import read_table
 
 SHINGLE = 5
-SYMBOLS = 32
-CHUNKS = 8
-DISTANCE = 15
-FINE_SYMBOLS = 512  # of 8 bits; 0.15 of them differ at the linking similarity
-FINE_DISTANCE = 118  # five standard deviations more
+CHUNK = 4  # symbols
+MISSED = 4e-6  # share of pairs at the linking similarity that may be beyond the distance
+FINE_SYMBOLS = 512  # of 8 bits
 BLOCK_ROWS = 2000  # documents of one key compared with each other in one go
 
-_KEPT = list(combinations(range(SYMBOLS // CHUNKS), SYMBOLS // CHUNKS - DISTANCE // CHUNKS))
+_KEPT = list(combinations(range(CHUNK), CHUNK - 1))
 _SEEDS = mix(np.arange(1, FINE_SYMBOLS + 1, dtype=np.uint64))
 _FACTORS = mix(np.arange(1001, FINE_SYMBOLS + 1001, dtype=np.uint64)) | np.uint64(1)
 
 
+def signature_length(least_percent: int) -> int:
+    """Symbols of which a pair at the linking similarity differs in half or more only MISSED of the time."""
+    apart = 1 - least_percent / 100
+    for n in range(32, FINE_SYMBOLS + 1, CHUNK):
+        if sum(math.comb(n, k) * apart**k * (1 - apart) ** (n - k) for k in range(n // 2, n + 1)) <= MISSED:
+            return n
+    raise ValueError(f"near-duplicates can't be found reliably from {least_percent} percent of shared shingles on")
+
+
+def fine_distance(least_percent: int) -> int:
+    """Differing symbols of the longer signature: those expected at the linking similarity and five standard deviations."""
+    apart = 1 - least_percent / 100
+    return math.ceil(FINE_SYMBOLS * apart + 5 * math.sqrt(FINE_SYMBOLS * apart * (1 - apart)))
+
+
 def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of all texts of a block, and where each text's begin (n + 1)."""
     block = block.lowered()
@@ -80,12 +95,12 @@ def _packed(symbols: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in symbols], pa.binary())
 
 
-def _signed(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+def _signed(ids: pa.Array, texts: pa.Array, length: int) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(texts):
         hashes, first = shingle_sets(block)
         sizes = np.diff(first)
         full = np.flatnonzero(sizes)
-        symbols = np.zeros((len(block), SYMBOLS), dtype=np.uint16)
+        symbols = np.zeros((len(block), length), dtype=np.uint16)
         sums, xors = np.zeros(len(block), np.uint64), np.zeros(len(block), np.uint64)
         if len(full):
             begin = first[full]
@@ -99,12 +114,12 @@ def _signed(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         )
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """Set size, a 128-bit hash of the set and the signature of every text."""
+def signatures(docs: DataFrame, length: int) -> DataFrame:
+    """Set size, a 128-bit hash of the set and the signature of every text, of length symbols."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _signed(batch.column("doc_id"), batch.column("text"))
+            yield from _signed(batch.column("doc_id"), batch.column("text"), length)
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id bigint, n_shingles bigint, sums bigint, xors bigint, signature binary"
@@ -123,8 +138,8 @@ def _fine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _symbols(column: pa.Array, count: int = SYMBOLS, kind: type = np.uint16) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(-1, count)
+def _symbols(column: pa.Array, kind: type = np.uint16) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(len(column), -1)
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +150,9 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for lo in range(0, whole.num_rows, BLOCK_ROWS):
             batch = whole.slice(lo, BLOCK_ROWS)
-            chunks = _symbols(batch.column("signature")).astype(np.uint64).reshape(-1, CHUNKS, SYMBOLS // CHUNKS)
-            for place in range(len(_KEPT) * CHUNKS):
-                n, chunk = divmod(place, CHUNKS)
+            chunks = _symbols(batch.column("signature")).astype(np.uint64).reshape(batch.num_rows, -1, CHUNK)
+            for place in range(len(_KEPT) * chunks.shape[1]):
+                n, chunk = divmod(place, chunks.shape[1])
                 key = np.full(len(chunks), place + 1, dtype=np.uint64)
                 for symbol in _KEPT[n]:
                     key = mix((key << np.uint64(16)) + key + chunks[:, chunk, symbol])
@@ -149,12 +164,12 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _first_place(same: np.ndarray) -> np.ndarray:
     """The first place under which pairs meet, from which of their symbols are the same."""
-    chunks = same.reshape(-1, CHUNKS, SYMBOLS // CHUNKS)
+    chunks = same.reshape(len(same), -1, CHUNK)
     return np.argmax(np.concatenate([chunks[:, :, kept].all(axis=2) for kept in _KEPT], axis=1), axis=1)
 
 
-def _pairs(rows: pa.Table) -> pa.RecordBatch:
-    """Pairs of different components within both distances, in each run of equal (key, low, high).
+def _pairs(rows: pa.Table, distance: int) -> pa.RecordBatch:
+    """Pairs of different components with close signatures, the longer ones within distance, in each run of equal (key, low, high).
 
     A pair that shares several keys is given under the first of them only.
     """
@@ -164,7 +179,7 @@ def _pairs(rows: pa.Table) -> pa.RecordBatch:
     new = (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
     edge = np.concatenate([[0], np.flatnonzero(new) + 1, [len(key)]])
     symbols = _symbols(rows.column("signature"))
-    fine = _symbols(rows.column("fine"), FINE_SYMBOLS, np.uint8)
+    fine = _symbols(rows.column("fine"), np.uint8)
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for lo, hi in zip(edge[:-1], edge[1:], strict=True):
         for i in range(lo, hi - 1):
@@ -173,9 +188,9 @@ def _pairs(rows: pa.Table) -> pa.RecordBatch:
                 apart &= block[i + 1 : hi] != block[i]
             at = np.flatnonzero(apart) + i + 1
             same = symbols[at] == symbols[i]
-            near = same.sum(axis=1) >= SYMBOLS - DISTANCE
+            near = 2 * same.sum(axis=1) > symbols.shape[1]
             at, same = at[near], same[near]
-            near = (fine[at] != fine[i]).sum(axis=1) <= FINE_DISTANCE
+            near = (fine[at] != fine[i]).sum(axis=1) <= distance
             at, same = at[near], same[near]
             if len(at):
                 found = doc[at[_first_place(same) == place[lo]]]
@@ -184,7 +199,7 @@ def _pairs(rows: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], names=["a", "b"])
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _close_pairs(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """_pairs over sorted batches; a run of rows that goes on in the next batch is held back."""
     kept: list[pa.RecordBatch] = []
     for batch in batches:
@@ -196,14 +211,14 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last &= values == values[-1]
         cut = int(np.argmax(last))
         if cut:
-            yield _pairs(pa.Table.from_batches([*kept, batch.slice(0, cut)]))
+            yield _pairs(pa.Table.from_batches([*kept, batch.slice(0, cut)]), distance)
             kept = []
         elif kept and any(kept[0].column(c)[0] != batch.column(c)[0] for c in ("key", "low", "high")):
-            yield _pairs(pa.Table.from_batches(kept))
+            yield _pairs(pa.Table.from_batches(kept), distance)
             kept = []
         kept.append(batch.slice(cut))
     if kept:
-        yield _pairs(pa.Table.from_batches(kept))
+        yield _pairs(pa.Table.from_batches(kept), distance)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, least_percent: int) -> DataFrame:
@@ -238,7 +253,7 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, least_percent: i
     shingles and is linked with nothing.  Rows that repeat a doc_id are judged
     alike; a row without a doc_id is kept and has no component.
     """
-    signed = staged(spark, signatures(docs), "signatures")
+    signed = staged(spark, signatures(docs, signature_length(least_percent)), "signatures")
     full = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same = ["sums", "xors", "n_shingles"]
     alike = staged(spark, full.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "distinct-sets")
@@ -265,8 +280,9 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, least_percent: i
         .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                 "place", "block", "doc_id", "component", "signature", "fine")
     )
+    distance = fine_distance(least_percent)
     rest = spread.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(
-        _close_pairs, "a bigint, b bigint")
+        lambda batches: _close_pairs(batches, distance), "a bigint, b bigint")
     rest = staged(spark, rest.join(stars, ["a", "b"], "left_anti"), "other-pairs")
     more = confirmed(rest, texts, least_percent)
     grouped = components(spark, links.union(more))

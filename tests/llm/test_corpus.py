@@ -121,6 +121,20 @@ def test_near_duplicate_groups(spark, docs, empty, rows):
     assert near_dup.group_near_duplicates(spark, empty).count() == 0
 
 
+def test_pipeline_keeps_one_of_documents_alike_by_four_fifths(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(204)]
+    changed = [*words[:180], *(f"other{i}" for i in range(24))]  # 176 of 224 shingles shared, 0.786
+    closer = [*words[:183], *(f"new{i}" for i in range(21))]  # 179 of 221 shingles shared, 0.81
+    apart = [f"{w}x" for w in changed]
+    texts = [words, closer, [f"{w}x" for w in words], apart]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "host", 0) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_alike(spark, docs, "").collect()) == [0, 2, 3]
+    assert (near_dup.signature_length(85), near_dup.fine_distance(85)) == (32, 118)
+    assert near_dup.signature_length(80) > 32 and near_dup.fine_distance(80) > 118
+
+
 def test_quality_measures_and_verdicts(spark, docs, empty, rows):
     for r in quality.judge(spark, docs).collect():
         text = rows[r.doc_id][1] or ""
