@@ -23,7 +23,7 @@ from eventlake.functions.parsing import event_date
 from eventlake.operators.blocks import quantile_blocks
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
 from eventlake.registry import Registry
-from eventlake.sources.storage import scratch_dir
+from eventlake.sources.storage import stored
 
 # The per-partition summaries below run in Python workers; ship this module's
 # code with them so executors need no installed copy of the package.
@@ -35,13 +35,6 @@ def current_rows(events: DataFrame, registry: Registry, domain: str, event_types
     return slice_rows(domain_rows(events, registry, domain, event_types))
 
 
-def _kept(df: DataFrame, label: str) -> DataFrame:
-    """Written once to the shared scratch folder and read back, for inputs that several steps use."""
-    path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _event_date(df: DataFrame):
     return F.make_date("year", "month", "day")
 
@@ -267,12 +260,12 @@ def payment_amount_anomalies(payments: DataFrame, threshold: float = 3.5) -> Dat
         "amount", F.col("data_amount").cast("double")
     )
     # Stored sides are shuffled anew for each join, or copied if small, so a busy account can be split.
-    rows = _kept(rows, "payments")
-    med = _kept(rows.groupBy("data_id").agg(
+    rows = stored(rows, "payments")
+    med = stored(rows.groupBy("data_id").agg(
         F.percentile_approx("amount", 0.5, 10_000).alias("median"), F.count(F.lit(1)).alias("history")
     ), "medians")
     with_med = rows.join(med, "data_id")
-    mad = _kept(with_med.groupBy("data_id").agg(
+    mad = stored(with_med.groupBy("data_id").agg(
         F.percentile_approx(F.abs(F.col("amount") - F.col("median")), 0.5, 10_000).alias("mad")
     ), "deviations")
     scored = with_med.join(mad, "data_id")
@@ -292,7 +285,7 @@ def daily_volume_forecast(history: DataFrame, horizon: int = 7, fade: float = 0.
     weighing ``fade`` times the week after it.  Days without events count as
     zero.  weekday_mean is the plain mean.
     """
-    history = _kept(history, "daily-counts")
+    history = stored(history, "daily-counts")
     span = history.groupBy("event_type").agg(F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"))
     days = span.select("event_type", "last_date", F.explode(F.sequence("first_date", "last_date")).alias("event_date"))
     events = F.coalesce(F.col("events"), F.lit(0))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.parsing import event_date, instant, strip_space, utc_literal, utc_midnight
 from eventlake.operators.basic import flatten_structs, typed_value
+from eventlake.operators.ranks import values_at_ranks
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
 from eventlake.registry import Registry
+from eventlake.sources.storage import stored
 
 RAW_COLUMNS = ("event_id", "timestamp", "domain", "event_type", "data")
 
@@ -344,3 +346,80 @@ def event_log_profile(events: DataFrame) -> DataFrame:
         F.max(F.length("value")).alias("max_length"),
     )
     return out
+
+
+def restated_payment_totals(events: DataFrame, registry: Registry) -> DataFrame:
+    """Per event date and payment type, the totals of the load at midnight beside those of all rows.
+
+    The first load of a date sees the rows received before the next day began
+    (UTC), the final load sees all; each keeps its own latest version of an
+    event.  Both versions come out of one aggregate over one scan: the greatest
+    row of each event, once over all rows and once over those received in time.
+    changed_payments counts final rows that the first load lacked or had with
+    another amount.  Dates without a final row are left out.
+    """
+    rows = domain_rows(events, registry, "transaction", keep_columns=["received_at"]).where(F.col(EVENT_DATE).isNotNull())
+    # In the order that settles which version is current; nulls are lowest.
+    version = F.struct("timestamp", "domain", "data_id", "data_to", "data_from", "data_amount")
+    in_time = F.col("received_at") < utc_midnight(F.date_add(EVENT_DATE, 1))
+    per_event = rows.groupBy(EVENT_DATE, "event_type", "event_id").agg(
+        F.max(version).alias("final"), F.max(F.when(in_time, version)).alias("first")
+    )
+
+    def total(load: str) -> Column:
+        return F.coalesce(F.sum(F.col(load).getField("data_amount")), F.lit(0)).cast("decimal(20,2)")
+
+    first, final = F.col("first"), F.col("final")
+    unchanged = first.isNotNull() & first.getField("data_amount").eqNullSafe(final.getField("data_amount"))
+    totals = per_event.groupBy(EVENT_DATE, "event_type").agg(
+        F.count("first").alias("first_payments"), F.count("final").alias("final_payments"),
+        total("first").alias("first_amount"), total("final").alias("final_amount"),
+        F.count_if(~unchanged).alias("changed_payments"),
+    )
+    change = (F.col("final_amount") - F.col("first_amount")).cast("decimal(21,2)")
+    return totals.select(
+        EVENT_DATE, "event_type", "first_payments", "final_payments", "first_amount", "final_amount",
+        change.alias("amount_change"), "changed_payments",
+    )
+
+
+def slice_freshness(events: DataFrame, registry: Registry, landed: dict[str, DataFrame]) -> DataFrame:
+    """Per registered domain and type: the newest loaded date, and how late that date's events arrived.
+
+    ``landed`` maps each domain to its stored table.  The lag of a raw row is
+    its arrival minus its event time in seconds, over all deliveries of events
+    of the newest loaded date.  The median is exact; no group's lags are
+    gathered in one task.
+    """
+    spark = events.sparkSession
+    pairs = registry.pairs_frame(spark)
+    date_text = F.format_string("%04d-%02d-%02d", "year", "month", "day")
+    loaded = None
+    for domain, table in landed.items():
+        part = table.groupBy(F.lit(domain).alias("domain"), "event_type", F.try_to_date(date_text, "yyyy-MM-dd").alias("loaded")).agg(
+            F.count(F.lit(1)).alias("rows")
+        )
+        loaded = part if loaded is None else loaded.unionByName(part)
+    newest = loaded.where(F.col("loaded").isNotNull()).groupBy("domain", "event_type").agg(
+        F.max("loaded").alias("newest_loaded"), F.max_by("rows", "loaded").alias("loaded_rows")
+    )
+    newest = stored(pairs.join(newest, ["domain", "event_type"], "left"), "newest-slices")
+
+    dated = loadable(events, registry)
+    logged = dated.groupBy("domain", "event_type").agg(F.max(EVENT_DATE).alias("newest_logged"))
+    lag = F.unix_micros("received_at") - F.unix_micros(instant("timestamp"))
+    lags = stored(
+        dated.join(newest, ["domain", "event_type"]).where(F.col(EVENT_DATE) == F.col("newest_loaded"))
+        .select("domain", "event_type", lag.alias("lag")).where(F.col("lag").isNotNull()), "lags",
+    )
+    sizes = lags.groupBy("domain", "event_type").agg(F.count(F.lit(1)).alias("n"), F.max("lag").alias("max_lag"))
+    middle = F.explode(F.array(F.expr("(n - 1) div 2"), F.expr("n div 2")))
+    middles = values_at_ranks(lags, ["domain", "event_type"], "lag", sizes.select("domain", "event_type", middle.alias("rank")))
+    medians = middles.groupBy("domain", "event_type").agg(F.avg(F.col("lag") / 1e6).alias("median_lag_seconds"))
+    out = newest
+    for part in (logged, sizes, medians):
+        out = out.join(part, ["domain", "event_type"], "left")
+    return out.select(
+        "domain", "event_type", "newest_loaded", F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"), "newest_logged",
+        "median_lag_seconds", (F.col("max_lag") / 1e6).alias("max_lag_seconds"),
+    )

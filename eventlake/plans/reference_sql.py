@@ -720,6 +720,92 @@ SELECT domain, (pos + 4)::INT, 'data_' || field,
             WHEN field = 'amount' THEN 'decimal(10,2)' ELSE 'string' END
 FROM fields"""
 
+
+# Periods of equal status per account, found by numbering rows in time order.
+STATUS_HISTORY = f"""
+status_rows AS (
+  SELECT data_id AS account_id, timestamp AS moment, data_new_status AS status FROM account_table
+  WHERE data_id IS NOT NULL AND timestamp IS NOT NULL AND data_new_status IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY data_id, timestamp ORDER BY event_id DESC NULLS LAST, data_new_status DESC) = 1
+),
+status_periods AS (
+  SELECT account_id, any_value(status) AS status, min(moment) AS valid_from, count(*) AS events
+  FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY moment)
+                  - row_number() OVER (PARTITION BY account_id, status ORDER BY moment) AS grp FROM status_rows)
+  GROUP BY account_id, status, grp
+),
+status_history AS (
+  SELECT account_id, status, valid_from, lead(valid_from) OVER (PARTITION BY account_id ORDER BY valid_from) AS valid_to, events
+  FROM status_periods
+)"""
+
+ACCOUNT_STATUS_HISTORY = _with(TYPED, ACCOUNT_ROWS, ACCOUNT_TABLE, STATUS_HISTORY) + "SELECT * FROM status_history"
+
+
+def _held(period: str, account: str) -> str:
+    return f"""LEFT JOIN status_history {period} ON {period}.account_id = {int_of(account)}
+  AND {period}.valid_from <= p.timestamp AND ({period}.valid_to > p.timestamp OR {period}.valid_to IS NULL)"""
+
+
+PAYMENT_ACCOUNT_STATUS = (
+    _with(TYPED, ACCOUNT_ROWS, PAYMENT_ROWS, ACCOUNT_TABLE, PAYMENT_TABLE, STATUS_HISTORY)
+    + f"""SELECT p.*, payer.status AS from_status, receiver.status AS to_status
+FROM payment_table p {_held('payer', 'p.data_from')} {_held('receiver', 'p.data_to')}"""
+)
+
+RESTATED_PAYMENT_TOTALS = (
+    _with(TYPED, PAYMENT_ROWS)
+    + f""", final AS (
+  SELECT * FROM payment_rows WHERE event_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_type, event_date, event_id ORDER BY {PAYMENT_ORDER}) = 1
+),
+first AS (
+  SELECT * FROM payment_rows WHERE event_date IS NOT NULL AND received_at < (event_date + 1)::TIMESTAMP AT TIME ZONE 'UTC'
+  QUALIFY row_number() OVER (PARTITION BY event_type, event_date, event_id ORDER BY {PAYMENT_ORDER}) = 1
+)
+SELECT l.event_date, l.event_type, count(f.event_type) AS first_payments, count(*) AS final_payments,
+       coalesce(sum(f.data_amount), 0)::DECIMAL(20,2) AS first_amount, coalesce(sum(l.data_amount), 0)::DECIMAL(20,2) AS final_amount,
+       (coalesce(sum(l.data_amount), 0) - coalesce(sum(f.data_amount), 0))::DECIMAL(21,2) AS amount_change,
+       count(*) FILTER (f.event_type IS NULL OR f.data_amount IS DISTINCT FROM l.data_amount) AS changed_payments
+FROM final l LEFT JOIN first f
+  ON f.event_type = l.event_type AND f.event_date = l.event_date AND f.event_id IS NOT DISTINCT FROM l.event_id
+GROUP BY ALL"""
+)
+
+SLICE_FRESHNESS = (
+    _with(TYPED)
+    + """, landed AS (
+  SELECT 'account' AS domain, event_type, try_strptime(year || '-' || month || '-' || day, '%Y-%m-%d')::DATE AS loaded FROM landed_account
+  UNION ALL
+  SELECT 'transaction', event_type, try_strptime(year || '-' || month || '-' || day, '%Y-%m-%d')::DATE FROM landed_transaction
+),
+newest AS (
+  SELECT k.domain, k.event_type, max(loaded) AS newest_loaded
+  FROM event_kinds k LEFT JOIN landed USING (domain, event_type) GROUP BY ALL
+)
+SELECT n.domain, n.event_type, n.newest_loaded,
+  (SELECT count(*) FROM landed l WHERE l.domain = n.domain AND l.event_type = n.event_type AND l.loaded = n.newest_loaded) AS loaded_rows,
+  max(t.event_date) AS newest_logged,
+  median((epoch_us(received_at) - epoch_us(timestamp)) / 1e6) FILTER (t.event_date = n.newest_loaded) AS median_lag_seconds,
+  max((epoch_us(received_at) - epoch_us(timestamp)) / 1e6) FILTER (t.event_date = n.newest_loaded) AS max_lag_seconds
+FROM newest n LEFT JOIN typed t ON t.domain = n.domain AND t.event_type = n.event_type
+GROUP BY ALL"""
+)
+
+PURGE_CLOSED_ACCOUNTS = f"""
+WITH closed AS (
+  SELECT data_id FROM landed_account a WHERE data_id IS NOT NULL GROUP BY data_id
+  HAVING max(timestamp) < TIMESTAMPTZ '2024-03-15 00:00:00+00'
+     AND bool_or(event_type = 'account-close' AND timestamp = (SELECT max(timestamp) FROM landed_account b WHERE b.data_id = a.data_id))
+),
+marked AS (
+  SELECT 'account' AS domain, event_type, year, month, day, data_id AS account_id FROM landed_account
+  UNION ALL
+  SELECT 'transaction', event_type, year, month, day, {int_of('data_id')} FROM landed_transaction
+)
+SELECT domain, event_type, year, month, day, count(c.data_id) AS deleted_rows, count(*) - count(c.data_id) AS kept_rows
+FROM marked LEFT JOIN closed c ON c.data_id = account_id GROUP BY ALL HAVING count(c.data_id) > 0"""
+
 # Reference SQL per job name.
 BY_JOB = {
     "registry_flat_schema": REGISTRY_FLAT_SCHEMA,
@@ -775,4 +861,9 @@ BY_JOB = {
     "stream_slice_counts": STREAM_SLICE_COUNTS,
     "stream_load_events": STREAM_LOAD_EVENTS,
     "stream_hourly_payment_totals": STREAM_HOURLY_PAYMENT_TOTALS,
+    "account_status_history": ACCOUNT_STATUS_HISTORY,
+    "payment_account_status": PAYMENT_ACCOUNT_STATUS,
+    "restated_payment_totals": RESTATED_PAYMENT_TOTALS,
+    "slice_freshness": SLICE_FRESHNESS,
+    "purge_closed_accounts": PURGE_CLOSED_ACCOUNTS,
 }

@@ -189,6 +189,26 @@ def payload_columns(domain: str, seed: int) -> dict[str, Column]:
     return {}
 
 
+def json_line(registry: Registry, payloads: dict[str, dict[str, Column]]) -> Column:
+    """A row's envelope and its domain's payload as one JSON object; absent payload fields are null."""
+    line = None
+    for name in sorted(registry.domains):
+        known = payloads.get(name, {})
+        data = F.struct(*[known.get(f, F.lit(None).cast("string")).alias(f) for f in registry.domains[name].payload_fields])
+        text = F.to_json(
+            F.struct(
+                F.col("event_id").alias("event_id"),
+                F.col("timestamp").alias("timestamp"),
+                F.col("domain").alias("domain"),
+                F.col("event_type").alias("event_type"),
+                data.alias("data"),
+            ),
+            {"ignoreNullFields": "false"},
+        )
+        line = F.when(F.col("domain") == name, text) if line is None else line.when(F.col("domain") == name, text)
+    return line
+
+
 def event_lines(
     spark: SparkSession,
     registry: Registry,
@@ -213,21 +233,7 @@ def event_lines(
         if last_time is None:
             raise ValueError("a batch after row 0 needs the time of the row before it")
         timed = timeline(env, seed, last_time, first_row, first_follows=True)
-    line = None
-    for name in sorted(registry.domains):
-        known = payload_columns(name, seed)
-        data = F.struct(*[known.get(f, F.lit(None).cast("string")).alias(f) for f in registry.domains[name].payload_fields])
-        text = F.to_json(
-            F.struct(
-                F.col("event_id").alias("event_id"),
-                F.col("timestamp").alias("timestamp"),
-                F.col("domain").alias("domain"),
-                F.col("event_type").alias("event_type"),
-                data.alias("data"),
-            ),
-            {"ignoreNullFields": "false"},
-        )
-        line = F.when(F.col("domain") == name, text) if line is None else line.when(F.col("domain") == name, text)
+    line = json_line(registry, {name: payload_columns(name, seed) for name in registry.domains})
     return timed.select("row_id", line.alias("value"))
 
 

@@ -94,7 +94,7 @@ class Registry:
         for event_type, domain, fields in kinds:
             by_domain.setdefault(domain, []).append((event_type, tuple(fields)))
         domains = {}
-        for name, entries in by_domain.items():
+        for name, entries in sorted(by_domain.items()):  # the table has no order of its own
             layouts = {f for _, f in entries}
             if len(layouts) != 1:
                 raise ValueError(f"event types of domain {name!r} list different payload fields: {sorted(layouts)}")

@@ -18,10 +18,23 @@ from eventlake.functions.parsing import date_path, event_date
 from eventlake.operators.basic import conform_schema, filter_event_date, filter_event_type, flatten_structs
 from eventlake.operators.dedupe import latest_version
 from eventlake.operators.typed import typed_events
-from eventlake.plans import analytics, audits, graph, incremental, ingest, loads, requests, synthetic, warehouse
+from eventlake.plans import (
+    analytics,
+    audits,
+    graph,
+    histories,
+    incremental,
+    ingest,
+    loads,
+    maintenance,
+    requests,
+    status,
+    synthetic,
+    warehouse,
+)
 from eventlake.registry import Registry, flat_schema_rows
 from eventlake.sources import json_lines, sinks
-from eventlake.sources.storage import NO_MARKERS, read_table, scratch_dir, write_slices
+from eventlake.sources.storage import NO_MARKERS, read_table, scratch_dir, stored, write_slices
 from eventlake.streaming import lateness
 
 # The daily run used by the busy-day jobs below: the log's busiest date.
@@ -253,6 +266,20 @@ def event_log_profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.event_log_profile(_events(spark, tables_dir))
 
 
+def restated_payment_totals_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's payment totals as first loaded at midnight, and now."""
+    return audits.restated_payment_totals(_events(spark, tables_dir), _registry(spark, tables_dir))
+
+
+def slice_freshness_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest loaded date per event type, and how late its events arrived."""
+    landed = {
+        "account": read_table(spark, tables_dir, "landed_account"),
+        "transaction": read_table(spark, tables_dir, "landed_transaction"),
+    }
+    return audits.slice_freshness(_events(spark, tables_dir), _registry(spark, tables_dir), landed)
+
+
 # --- analytics -----------------------------------------------------------------
 
 
@@ -333,6 +360,18 @@ def payment_velocity_alerts_run(spark: SparkSession, tables_dir: str) -> DataFra
     return analytics.payment_velocity_alerts(_payments(spark, tables_dir))
 
 
+def account_status_history_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which status every account held from when until when."""
+    return status.account_status_history(analytics.current_rows(_events(spark, tables_dir), _registry(spark, tables_dir), "account"))
+
+
+def payment_account_status_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current payments with the status that both accounts had at payment time."""
+    payments = stored(_payments(spark, tables_dir), "payments")
+    history = stored(account_status_history_run(spark, tables_dir), "status-history")
+    return status.payment_account_status(payments, history)
+
+
 def daily_volume_forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next week's daily event counts per event type, from the loaded history."""
     registry = _registry(spark, tables_dir)
@@ -465,6 +504,18 @@ def run_load_requests_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Accounts closed before this instant may no longer be kept.
+RETENTION_CUTOFF = datetime(2024, 3, 15, tzinfo=timezone.utc)
+
+
+def purge_closed_accounts_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored events of accounts closed before the retention date deleted; the slices that lost rows."""
+    base = scratch_dir(spark, "purge")
+    account_root = _stored_table(spark, tables_dir, "landed_account", "account", f"{base}/account")
+    payment_root = _stored_table(spark, tables_dir, "landed_transaction", "transaction", f"{base}/transaction")
+    return maintenance.purge_closed_accounts(spark, _registry(spark, tables_dir), account_root, payment_root, RETENTION_CUTOFF)
+
+
 def publish_warehouse_tables_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored tables written as domain roots and registered in the catalog by name."""
     registry = _registry(spark, tables_dir)
@@ -576,6 +627,14 @@ def append_event_log_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(synthetic.generated_schema()).json(folder).select("event_id", "timestamp", "domain", "event_type")
 
 
+def generate_account_histories_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A log as large as the stored one in which accounts have coherent histories, written and read back."""
+    folder = scratch_dir(spark, "histories") + "/raw_events"
+    n = _events(spark, tables_dir).count()
+    synthetic.write_event_log(histories.history_lines(spark, _registry(spark, tables_dir), DEMO_SEED, n, DEMO_START), folder)
+    return _read_generated(spark, folder)
+
+
 # --- lateness ---------------------------------------------------------------------
 
 

@@ -27,11 +27,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 SLICE_COLUMNS = ("year", "month", "day", "event_type")
 HOURLY_SLICE_COLUMNS = ("year", "month", "day", "hour", "event_type")
 SWAP_PREFIX = "_swap-"  # Spark's readers pass over folders that begin with an underscore
+FILE_NUMBER = "_file"  # in staged rows: the new data file that a row goes to
 NO_MARKERS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # Characters Spark escapes as %XX in partition directory names.
@@ -86,6 +88,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_base(spark).rstrip('/')}/eventlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Written once to the shared scratch folder and read back, for inputs that several steps use."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_schema(flat: StructType, slice_columns: Sequence[str] = SLICE_COLUMNS) -> StructType:
     """Schema of a domain table read back: flat columns then the date parts."""
     extra = [StructField(c, IntegerType()) for c in slice_columns if c != "event_type"]
@@ -155,10 +164,15 @@ def _overwrite_slices(df: DataFrame, root: str, slice_columns: Sequence[str]) ->
     Rows are first rebalanced by slice, so a slice is written by few tasks
     and lands in few files; adaptive execution splits a slice that holds a
     large share of all rows (a busy day) across several tasks instead of one.
+    Rows that say which file they go to are written one task to a file.
     """
+    if FILE_NUMBER in df.columns:
+        files = df.agg(F.max(FILE_NUMBER)).first()[0]
+        dealt = df.repartitionById((files or 0) + 1, F.col(FILE_NUMBER)).drop(FILE_NUMBER)
+    else:
+        dealt = df.hint("rebalance", *slice_columns)
     (
-        df.hint("rebalance", *slice_columns)
-        .write.mode("overwrite")
+        dealt.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**NO_MARKERS)
         .partitionBy(*slice_columns)
@@ -180,8 +194,10 @@ def overwrite_slice(
 
 
 def replace_slices(content: DataFrame, root: str, slices: DataFrame) -> None:
-    """Make ``content`` the rows of the given slices; a slice it has no rows for is left empty.
+    """Make ``content`` the rows of the given slices; a slice it has no rows for is removed.
 
+    ``content`` may number the data files of the new slices, from 0 over all of
+    them, in the column ``FILE_NUMBER``; otherwise their size is left to Spark.
     A failure before everything is staged leaves the table as it was.  After
     that the replacement holds, whether this call or a later writer completes it.
     """
@@ -214,6 +230,30 @@ def finish_swaps(spark: SparkSession, root: str) -> None:
 
 
 def empty_slice(spark: SparkSession, df: DataFrame, root: str, event_type: str, day: date) -> None:
-    """Empty one slice if it holds anything; a slice with no folder is already empty."""
-    if path_exists(spark, slice_path(root, event_type, day)):
-        overwrite_slice(df.limit(0), root, event_type, day)
+    """Remove one slice and its folder; a slice with no folder is already empty."""
+    path = slice_path(root, event_type, day)
+    if path_exists(spark, path):
+        # Written as a partitioned table, no rows make no file: the old files go and a new, empty folder stays.
+        nothing = df.limit(0).withColumn("_none", F.lit(0))
+        nothing.write.mode("overwrite").options(**NO_MARKERS).partitionBy("_none").parquet(path)
+        files, p = _located(spark, path)
+        if files.exists(p) and not files.listStatus(p):
+            files.delete(p, False)
+
+
+def data_files(spark: SparkSession, root: str, slice_columns: Sequence[str] = SLICE_COLUMNS) -> DataFrame:
+    """The Parquet files of a table by slice: the slice columns, path and length in bytes.
+
+    Only the files' names and sizes are read.
+    """
+    found = (
+        spark.read.format("binaryFile").option("basePath", root).option("pathGlobFilter", "*.parquet").load(root)
+        if path_exists(spark, root) else None
+    )
+    if found is None or not set(slice_columns) <= set(found.columns):
+        return spark.createDataFrame([], ", ".join([*(f"{c} {_slice_type(c)}" for c in slice_columns), "path string", "length long"]))
+    return found.select(*[F.col(c).cast(_slice_type(c)).alias(c) for c in slice_columns], "path", "length")
+
+
+def _slice_type(column: str) -> str:
+    return "string" if column == "event_type" else "int"

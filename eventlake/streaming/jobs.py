@@ -24,7 +24,7 @@ from eventlake.operators.typed import EVENT_DATE, domain_rows
 from eventlake.plans.audits import loadable, quarantine_invalid_events
 from eventlake.plans.incremental import merge_into_slices, slice_form
 from eventlake.registry import Registry
-from eventlake.sources.json_lines import corrupt_lines, scan_lines
+from eventlake.sources.json_lines import corrupt_lines, file_lines, scan_lines
 from eventlake.sources.storage import NO_MARKERS
 from eventlake.streaming.lateness import flag_late, hour_start
 
@@ -231,28 +231,27 @@ def read_hourly_totals(spark: SparkSession, paths: HourlyTotalsPaths) -> DataFra
     return spark.read.parquet(paths.totals).select("event_type", "window_start", "payments", "amount")
 
 
+def text_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Lines of delivered text files as a stream, oldest file first: source_file and line."""
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    return file_lines(lines)
+
+
 def run_json_ingest_stream(
-    spark: SparkSession,
-    folder: str,
+    lines: DataFrame,
     registry: Registry,
     raw_table: str,
     quarantine: str,
     checkpoint: str,
-    files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Parse delivered JSON Lines files as they arrive and append events to a raw table.
+    """Parse delivered JSON Lines as they arrive and append events to a raw table.
 
-    Files are picked up oldest first, ``files_per_batch`` at a time; each batch appends
+    ``lines`` is a stream with the text in ``line`` and any columns that say
+    where it came from, as :func:`text_line_stream` gives it.  Each batch appends
     its parsed events under a folder named by the batch id (replaced, not
     added to, if the batch is replayed) and writes its bad lines to the
     quarantine folder the same way.
     """
-    lines = (
-        spark.readStream.schema("line_id long, file_name string, line_no long, line string")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
-
     def ingest(batch: DataFrame, batch_id: int) -> None:
         parsed = events_from_lines_keyed(batch, registry)
         parsed.write.mode("overwrite").options(**NO_MARKERS).parquet(f"{raw_table}/batch_id={batch_id}")
@@ -263,7 +262,7 @@ def run_json_ingest_stream(
 
 
 def events_from_lines_keyed(lines: DataFrame, registry: Registry) -> DataFrame:
-    """Parsed events of JSON-object lines, flat, keyed by line_id."""
+    """Parsed events of JSON-object lines, flat, with the columns that identify a line."""
     flat = scan_lines(lines, registry)
     return flat.where(F.col("corrupt_record").isNull()).drop("corrupt_record", "file_name", "line_no")
 
@@ -280,4 +279,5 @@ __all__ = [
     "run_json_ingest_stream",
     "run_load_stream",
     "run_slice_counts_stream",
+    "text_line_stream",
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from eventlake.operators import conform_schema, filter_event_date, filter_event_type, flatten_structs, latest_version
+from eventlake.operators.ranks import values_at_ranks
 from eventlake.registry import Registry
 
 RAW = "event_id string, timestamp string, domain string, event_type string, data struct<id:string,amount:string>"
@@ -116,3 +117,12 @@ def test_quantile_blocks_keep_order_and_split_a_burst(spark):
     assert ordered == sorted(ordered)
     burst = [block[v] for v in range(1000, 1400)]
     assert len(set(burst)) >= 8
+
+
+def test_values_at_ranks_match_sorted_groups(spark):
+    rng = random.Random(3)
+    groups = {"a": [rng.randrange(-10**15, 10**15) for _ in range(999)], "b": [5] * 40 + [6], "c": [-3]}
+    rows = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v long")
+    wanted = [(g, r) for g, vs in groups.items() for r in {0, len(vs) // 2, len(vs) - 1, len(vs)}]
+    got = values_at_ranks(rows, ["g"], "v", spark.createDataFrame(wanted, "g string, rank long")).collect()
+    assert {(r.g, r["rank"]): r.v for r in got} == {(g, r): sorted(groups[g])[r] for g, r in wanted if r < len(groups[g])}

@@ -123,11 +123,14 @@ def test_json_ingest_processes_each_file_once_across_a_restart(spark, folder):
              (4, "f3", 1, '{"event_id": "a", "domain": "account", "data": {"id": 5}}')]
     df = spark.createDataFrame(lines, "line_id long, file_name string, line_no long, line string")
     source = f"{folder}/source"
-    args = (spark, source, REG, f"{folder}/raw", f"{folder}/bad", f"{folder}/ck")
+    def ingest():
+        stream = jobs.file_stream(spark, source, df.schema)
+        jobs.run_json_ingest_stream(stream, REG, f"{folder}/raw", f"{folder}/bad", f"{folder}/ck")
+
     _deliver(df, source, ["file_name = 'f1'", "file_name = 'f2'"])
-    jobs.run_json_ingest_stream(*args)
+    ingest()
     _deliver(df, source, ["file_name = 'f3'"])
-    jobs.run_json_ingest_stream(*args)
+    ingest()
     raw = spark.read.parquet(f"{folder}/raw").collect()
     assert sorted((r.line_id, r.event_id, r.data_id, r.data_amount) for r in raw) == [
         (1, "a", "5", None), (3, "b", None, "2.5"), (4, "a", "5", None)]
