@@ -15,6 +15,8 @@ take postings, to compare) and joined only by document id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -41,17 +43,17 @@ def _count(text: Column) -> Column:
 
 
 def choose_anchors(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """item_id, word and offset of the two words of each window that the corpus has least often."""
-    terms = items.select("item_id", F.size("item").alias("n"), F.posexplode("item").alias("offset", "word"))
+    """passage, word and offset of the two words of each window that the corpus has least often."""
+    terms = items.select("passage", F.size("item").alias("n"), F.posexplode("item").alias("offset", "word"))
     vocabulary = staged(spark, terms.select("word").distinct(), "item-words")
     tokens = docs.select(F.explode(_cut(F.col("text"))).alias("word"))
     counts = staged(spark, tokens.join(small(vocabulary), "word").groupBy("word").count(), "word-counts")
     rated = terms.join(counts, "word", "left").select("*", F.struct(F.coalesce("count", F.lit(0)), "word", "offset").alias("rate"))
-    ahead = Window.partitionBy("item_id").orderBy("offset").rowsBetween(0, window - 1)
-    rarest = rated.select("item_id", "n", "offset", F.slice(F.array_sort(F.collect_list("rate").over(ahead)), 1, 2).alias("rarest"))
+    ahead = Window.partitionBy("passage").orderBy("offset").rowsBetween(0, window - 1)
+    rarest = rated.select("passage", "n", "offset", F.slice(F.array_sort(F.collect_list("rate").over(ahead)), 1, 2).alias("rarest"))
     begins = F.col("offset") <= F.greatest(F.col("n") - window, F.lit(0))
-    chosen = rarest.where(begins).select("item_id", F.explode("rarest").alias("rate"))
-    return chosen.select("item_id", F.col("rate.word").alias("word"), F.col("rate.offset").alias("offset")).distinct()
+    chosen = rarest.where(begins).select("passage", F.explode("rarest").alias("rate"))
+    return chosen.select("passage", F.col("rate.word").alias("word"), F.col("rate.offset").alias("offset")).distinct()
 
 
 def find_items(
@@ -68,22 +70,22 @@ def find_items(
     words; repeated rows of one doc_id or item_id give the same matches once.
     """
     items = benchmark.select("item_id", _words(F.col("text")).alias("item")).where("item_id IS NOT NULL AND size(item) > 0").distinct()
-    items = staged(spark, items, "items")
+    items = staged(spark, items.withColumn("passage", F.monotonically_increasing_id()), "items")  # an item may have several
     anchors = staged(spark, choose_anchors(spark, docs, items, window), "anchors")
     looked_up = staged(spark, anchors.select("word").distinct(), "anchor-words")
     tokens = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_cut(F.col("text"))).alias("pos", "word"))
     tokens = tokens.withColumn("pos", F.col("pos") - 1)
     postings = staged(spark, tokens.join(small(looked_up), "word"), "postings")
 
-    placed = postings.join(small(anchors), "word").select("doc_id", "item_id", "pos", "offset")
-    by_pair = placed.groupBy("doc_id", "item_id").agg(F.array_sort(F.collect_set(F.struct("pos", "offset"))).alias("found"))
+    placed = postings.join(small(anchors), "word").select("doc_id", "passage", "pos", "offset")
+    by_pair = placed.groupBy("doc_id", "passage").agg(F.array_sort(F.collect_set(F.struct("pos", "offset"))).alias("found"))
     run = F.transform(
         F.sequence(F.lit(1), F.size("found") - near_anchors + 1), lambda i: F.slice("found", i, near_anchors)
     )
     close = F.exists(run, lambda r: (r[near_anchors - 1]["pos"] - r[0]["pos"] < near_words) & (
         F.size(F.array_distinct(F.transform(r, lambda x: x["offset"]))) == near_anchors))
     placed_at = F.array_sort(F.transform("found", lambda x: x["pos"] - x["offset"]))
-    pairs = by_pair.join(small(items), "item_id").select(
+    pairs = by_pair.join(small(items), "passage").select(
         "doc_id", "item_id", "item", placed_at.alias("at"),
         F.when(F.size("found") >= near_anchors, close).otherwise(False).alias("near"),
     )
@@ -128,20 +130,25 @@ def covered(phrases: Column) -> Column:
 def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document: words, words inside item phrases, and the items found.
 
-    n_near counts items with a proximity match and no phrase.
+    n_near counts items with a proximity match and no phrase.  An item_id with
+    several texts is one item.
     """
+
+    def found(matches: str, wanted: Callable[[Column], Column]) -> Column:
+        return F.array_sort(F.array_distinct(F.transform(F.filter(matches, wanted), lambda m: m["item_id"].cast("string"))))
+
     matches = find_items(spark, docs, benchmark).select(
         "doc_id",
         covered(F.array_distinct(F.flatten(F.transform("matches", lambda m: m["phrases"])))).alias("hit"),
-        F.array_sort(F.transform(F.filter("matches", lambda m: F.size(m["phrases"]) > 0), lambda m: m["item_id"].cast("string"))).alias("items"),
-        F.size(F.filter("matches", lambda m: F.size(m["phrases"]) == 0)).alias("near"),
+        found("matches", lambda m: F.size(m["phrases"]) > 0).alias("items"),
+        found("matches", lambda m: F.size(m["phrases"]) == 0).alias("near"),
     ).dropDuplicates(["doc_id"])
     counted = docs.select("doc_id", _count(F.col("text")).alias("n_words"))
     hit = F.coalesce("hit", F.lit(0)).cast("long")
     return counted.join(matches, "doc_id", "left").select(
         "doc_id", "n_words", hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        F.coalesce("near", F.lit(0)).cast("long").alias("n_near"), (hit > 0).alias("contaminated"),
+        F.coalesce(F.size(F.array_except("near", "items")), F.lit(0)).cast("long").alias("n_near"), (hit > 0).alias("contaminated"),
     )
 
 

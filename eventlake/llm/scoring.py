@@ -209,13 +209,27 @@ def count_tokens(docs: DataFrame, shards: int) -> Counts:
     return Counts(tokens, sum(r["distinct"] for r in sums), hot[over], count[over])
 
 
-PACKED = "shard int, words binary, runs binary, befores binary, docs binary, ids binary, held_out binary"
+PACKED = "shard int, block bigint, words binary, runs binary, befores binary, docs binary, texts binary, held_out binary, ids binary"
 SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-PARTS = "block bigint, doc_id binary, n_tokens binary, n_known binary, base_score binary, score binary"
+PARTS = "block bigint, ids binary, texts binary, n_tokens binary, n_known binary, base_score binary, gain binary"
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 on in the fewest bytes that hold them all."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
+def _widen(packed: bytes, count: int) -> np.ndarray:
+    """count numbers that were packed by _narrow."""
+    return np.frombuffer(packed, f"<u{max(1, len(packed) // max(count, 1))}")
 
 
 def _pack(shards: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens of each block by shard: distinct words with run lengths, words before, and texts."""
+    """Tokens of each block by shard: distinct words with run lengths, words before, and texts.
+
+    A shard hears only of the texts that have a token there, by their number in
+    the block.  The block's ids travel once, with one of its rows.
+    """
     names = [c.split(" ")[0] for c in PACKED.split(", ")]
     for batch in batches:
         all_ids, all_held = batch.column("doc_id"), np.array(batch.column("held_out").to_pylist(), dtype=np.uint8)
@@ -233,22 +247,25 @@ def _pack(shards: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
             before = (mix(before) >> np.uint64(32)).astype(np.uint32)[order]
             ids = all_ids.slice(block.first, len(block)).to_numpy().astype(np.int64)
             held = all_held[block.first : block.first + len(block)]
-            doc = doc.astype(np.uint32 if len(block) > 65535 else np.uint16)
-            cut = np.searchsorted(shard, np.arange(shards + 1))
+            cut = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1], [True]]))
+            key = int(PrefixHash(ids.view(np.uint8)).spans(np.array([0]), np.array([ids.nbytes])).view(np.int64)[0])
             rows: list[list] = [[] for _ in names]
-            for s in np.flatnonzero(np.diff(cut)):
-                lo, hi = cut[s], cut[s + 1]
+            for i, (lo, hi) in enumerate(zip(cut, cut[1:])):
+                texts, own = np.unique(doc[lo:hi], return_inverse=True)
                 first = np.flatnonzero(np.concatenate([[True], word[lo + 1 : hi] != word[lo : hi - 1]]))
                 runs = np.diff(np.append(first, hi - lo)).astype(np.uint32)
-                for column, value in zip(rows, (int(s), word[lo:hi][first], runs, before[lo:hi], doc[lo:hi], ids, held), strict=True):
-                    column.append(value if isinstance(value, int) else value.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), *(pa.array(c, pa.binary()) for c in rows[1:])], names=names)
+                carried = ids if i == key % (len(cut) - 1) else ids[:0]
+                values = (word[lo:hi][first], runs, before[lo:hi], _narrow(own), _narrow(texts), held[texts], carried)
+                for column, value in zip(rows, (int(shard[lo]), key, *(v.tobytes() for v in values)), strict=True):
+                    column.append(value)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows[0], pa.int32()), pa.array(rows[1], pa.int64()), *(pa.array(c, pa.binary()) for c in rows[2:])], names=names)
 
 
 def _score(found: Counts, strength: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Build each shard's trie, look all its tokens up and add their scores up per text.
 
-    The sums of a block's texts stay packed in one row.
+    The sums of a block's texts stay packed in one row; texts without a token in the shard have none.
     """
     total = found.tokens + 0.1 * (found.distinct + 1)
     smoothing = {"hot": found.hot, "hot_counts": found.hot_counts, "ratio": strength / total}
@@ -256,14 +273,13 @@ def _score(found: Counts, strength: float, batches: Iterator[pa.RecordBatch]) ->
     for _, group in groupby(rows, key=lambda r: r["shard"]):
         blocks = []
         for r in group:
-            ids, held = np.frombuffer(r["ids"], np.int64), np.frombuffer(r["held_out"], bool)
-            doc = np.frombuffer(r["docs"], np.uint32 if len(ids) > 65535 else np.uint16)
-            blocks.append((np.frombuffer(r["words"], np.uint64), np.frombuffer(r["runs"], np.uint32),
-                           np.frombuffer(r["befores"], np.uint32), doc, ids, held))
+            held, before = np.frombuffer(r["held_out"], bool), np.frombuffer(r["befores"], np.uint32)
+            doc = _widen(r["docs"], len(before))
+            blocks.append((np.frombuffer(r["words"], np.uint64), np.frombuffer(r["runs"], np.uint32), before, doc, r, held))
         learned = [~held[doc] for _, _, _, doc, _, held in blocks]
         trie = Trie(np.concatenate([np.repeat(w, n)[t] for (w, n, *_), t in zip(blocks, learned, strict=True)]),
                     np.concatenate([b[2][t] for b, t in zip(blocks, learned, strict=True)]), smoothing)
-        for word, runs, before, doc, ids, _ in blocks:
+        for word, runs, before, doc, r, held in blocks:
             at, there = trie.find(word)
             count = known_counts(word, np.where(there, trie.counts[at] if len(trie.counts) else 0, 0), smoothing)
             base = np.log10((count + 0.1) / total)
@@ -271,13 +287,11 @@ def _score(found: Counts, strength: float, batches: Iterator[pa.RecordBatch]) ->
             gain = np.zeros(len(before))
             known = np.repeat(there, runs)
             gain[known] = trie.gain(np.repeat(at, runs)[known], before[known])
-            n, tokens = len(ids), np.bincount(doc, minlength=len(ids))
-            each = np.repeat(base, runs)
-            out = (np.bincount(doc, np.repeat(count > 0, runs), n).astype(np.int64), np.bincount(doc, each, n),
-                   np.bincount(doc, each + np.repeat(context, runs) + gain, n))
-            block = PrefixHash(ids.view(np.uint8)).spans(np.array([0]), np.array([ids.nbytes])).view(np.int64)
+            n = len(held)
+            out = (_narrow(np.bincount(doc, minlength=n)), _narrow(np.bincount(doc, np.repeat(count > 0, runs), n).astype(np.int64)),
+                   np.bincount(doc, np.repeat(base, runs), n), np.bincount(doc, np.repeat(context, runs) + gain, n).astype(np.float32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(block), *(pa.array([x.tobytes()]) for x in (ids, tokens.astype(np.int64), *out))],
+                [pa.array([r["block"]], pa.int64()), *(pa.array([x], pa.binary()) for x in (r["ids"], r["texts"], *(o.tobytes() for o in out)))],
                 names=[c.split(" ")[0] for c in PARTS.split(", ")])
 
 
@@ -285,12 +299,19 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the shards' sums of each block; rows come sorted by block."""
     names = [c.split(" ")[0] for c in SCORED.split(", ")]
     rows = (row for batch in batches for row in batch.to_pylist())
-    for _, group in groupby(rows, key=lambda r: (r["block"], r["doc_id"])):
-        sums: list[np.ndarray] = []
-        for r in group:
-            part = [np.frombuffer(r[c], np.int64 if i < 2 else np.float64) for i, c in enumerate(names[1:])]
-            sums = [a + b for a, b in zip(sums, part, strict=True)] if sums else part
-        yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(r["doc_id"], np.int64)), *map(pa.array, sums)], names=names)
+    for _, group in groupby(rows, key=lambda r: r["block"]):
+        parts = list(group)
+        # Blocks of repeated rows have the same key and ids; together they are scored as one.
+        ids = np.frombuffer(next(r["ids"] for r in parts if r["ids"]), np.int64)
+        counts, scores = np.zeros((2, len(ids)), np.int64), np.zeros((2, len(ids)))
+        for r in parts:
+            base, gain = np.frombuffer(r["base_score"], np.float64), np.frombuffer(r["gain"], np.float32)
+            texts = _widen(r["texts"], len(base))
+            for sums, part in zip(counts, ("n_tokens", "n_known"), strict=True):
+                sums[texts] += _widen(r[part], len(base))
+            scores[0, texts] += base
+            scores[1, texts] += base + gain
+        yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, counts), *map(pa.array, scores)], names=names)
 
 
 def score(docs: DataFrame, strength: float = STRENGTH) -> DataFrame:
@@ -316,7 +337,7 @@ def score(docs: DataFrame, strength: float = STRENGTH) -> DataFrame:
 
     packed = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(2**63)))).mapInArrow(pack, PACKED)
     scored = packed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(score_shard, PARTS)
-    whole = scored.repartition("block").sortWithinPartitions("block", "doc_id").mapInArrow(_add_up, SCORED)
+    whole = scored.repartition("block").sortWithinPartitions("block").mapInArrow(_add_up, SCORED)
     sums = whole.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     doc_id = F.when(F.col("doc_id") != -(2**63), F.col("doc_id"))
     return sums.select(doc_id.alias("doc_id"), "n_tokens", "n_known", F.lit(found.tokens).cast("bigint").alias("train_tokens"),

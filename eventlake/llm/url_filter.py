@@ -38,7 +38,7 @@ class HostRule:
         # The last word of the path may go on in the address, so only closed words are looked up.
         closed = re.split(_NOT_WORD, self.path.lower())[:-1]
         words = [w for w in re.split(_NOT_WORD, self.host.lower()) + closed if w]
-        pattern = rf"\A(?:[^/]*\.)?{re.escape(self.host.lower())}{'(?=[/?#]|$)' if not self.path else re.escape(self.path)}"
+        pattern = rf"\A(?:[^/?#]*\.)?{re.escape(self.host.lower())}{'(?=[/?#]|$)' if not self.path else re.escape(self.path)}"
         return self.host + self.path, True, self.verdict, pattern, words
 
 

@@ -9,6 +9,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventlake.llm import bpe, decontaminate, licenses, line_dedup, near_dup, quality, scoring, shards, substring_dedup, url_filter
@@ -228,3 +230,33 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, odd_tables):
     left = corpus_pipeline.keep_good(spark, docs, odd_tables)
     assert left.schema == docs.schema
     assert 0 < left.count() < docs.count()
+
+
+def test_host_rules_never_match_inside_a_query_or_fragment(spark):
+    urls = ["http://x.org?u=www.net/es/", "http://foo.net?x=a.com/", "http://x.org#a.net/fr/", "http://a.net/es/?b"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(spark, pages, list(url_filter.HOST_RULES)).collect()}
+    assert found == {0: (None, "allow"), 1: (None, "allow"), 2: (None, "allow"), 3: ("net/es/", "block")}
+
+
+def test_an_item_with_two_texts_is_listed_once(spark):
+    passages = [" ".join(f"{p}{i}" for i in range(12)) for p in "ab"]
+    docs = spark.createDataFrame([(1, " and ".join(passages))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, p) for p in passages], "item_id int, text string")
+    (found,) = decontaminate.contamination(spark, docs, items).collect()
+    assert (found["items"], found.n_hit, found.n_near) == (["7"], 24, 0)
+
+
+def test_scoring_sends_about_as_much_to_many_shards_as_to_few():
+    pick = random.Random(8)
+    texts = [" ".join(pick.choices([f"w{i}" for i in range(20_000)], k=300)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": texts, "held_out": [False] * 1000})
+    counts = scoring.Counts(300_000, 20_000, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+    def moved(shards):
+        """Bytes sent to the shards and bytes that come back."""
+        packed = [r for b in scoring._pack(shards, counts.hot, iter([batch])) for r in b.to_pylist()]
+        packed = pa.RecordBatch.from_pylist(sorted(packed, key=lambda r: r["shard"]))
+        return packed.nbytes + sum(b.nbytes for b in scoring._score(counts, scoring.STRENGTH, iter([packed])))
+
+    assert moved(1800) < 1.5 * moved(180)
