@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from eventlake.llm.text import PrefixHash, TextBlock, mix, staged, text_blocks, words
 from eventlake.sources.storage import read_table
 
-RANGE_BYTES = 16 << 20  # text whose phrases one range holds
-BLOCK_BYTES = 8 << 20
-UNITE_BYTES = 48 << 20
+RANGE_BYTES = 4 << 20  # text whose phrases one range holds
+BLOCK_BYTES = 4 << 20
+UNITE_BYTES = 16 << 20
 LEAST_COUNT = 10
 SHARE_PERCENT = 50
 TOP = 2000
