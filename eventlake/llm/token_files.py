@@ -24,6 +24,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +35,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventlake.llm.text import staged, text_blocks
+from eventlake.llm.text import TextBlock, staged, text_blocks
 from eventlake.sources.storage import read_table, scratch_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0  # closes every document
 FILE_BYTES = 16 << 20  # of token ids, before compression
 PART_BYTES = 64 << 20  # text that one task encodes
-BATCH_BYTES = 1 << 18
+BATCH_BYTES = 8 << 20
 
 # Magic numbers of the seekable format: skippable frames, the seek table's own, and the end of the file.
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -99,12 +100,44 @@ class TokenFile:
         return plain
 
 
+def _pieces(block: TextBlock) -> np.ndarray:
+    """Where a block's texts can be cut without changing their tokens; each text's start is among them.
+
+    Byte-level splitting never joins a character to a single space after it, if
+    neither that character nor the one after the space is white space.
+    """
+    data = block.data
+    at = np.flatnonzero(data[3:-1] == 0x20) + 3
+    one, two, three, after = data[at - 1], data[at - 2], data[at - 3], data[at + 1]
+    # Printable ASCII, and the first bytes of characters among which there is no white space.
+    ends_word = ((one > 0x20) & (one < 0x7F)) | ((two >= 0xC3) & (two < 0xE0)) | ((three >= 0xE4) & (three < 0xF0))
+    begins_word = ((after > 0x20) & (after < 0x7F)) | ((after >= 0xC3) & (after < 0xE0)) | (after >= 0xE4)
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[at[ends_word & begins_word]] = True
+    cut[block.offsets] = True
+    return np.flatnonzero(cut)
+
+
 def _encoded(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[bytes]:
-    """Each text's ids and the end id, as bytes; a null text is an empty one."""
+    """Each text's ids and the end id, as bytes; a null text is an empty one.
+
+    Texts repeat their words, so the library encodes each different piece of a block once.
+    """
     for block in text_blocks(texts, BATCH_BYTES):
-        some = [t or "" for t in texts.slice(block.first, len(block)).to_pylist()]
-        for found in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            yield np.array([*found.ids, END_ID], dtype="<u4").tobytes()
+        cuts = _pieces(block)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(block.data)))
+        coded = pieces.dictionary_encode()
+        found = [e.ids for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        known = np.fromiter(chain.from_iterable(found), np.dtype("<u4"), sizes.sum())
+        number = coded.indices.to_numpy()
+        counts, starts = sizes[number], (np.cumsum(sizes) - sizes)[number]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = known[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
+        edges = ends[np.searchsorted(cuts, block.offsets)]
+        closing = np.array([END_ID], "<u4").tobytes()
+        for lo, hi in zip(edges, edges[1:]):
+            yield ids[lo:hi].tobytes() + closing
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None, file_bytes: int = FILE_BYTES) -> None:

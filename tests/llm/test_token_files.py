@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -65,3 +67,13 @@ def test_missing_and_repeated_ids_keep_their_rows_and_no_rows_make_no_files(spar
 def test_other_files_are_refused():
     with pytest.raises(ValueError, match="seek table"):
         token_files.TokenFile.open(b"some other file's bytes")
+
+
+def test_texts_encoded_piece_by_piece_have_the_tokens_of_whole_texts():
+    """Made-up texts with every kind of space and sign next to each other."""
+    pick = random.Random(6)
+    signs = [" ", " ", " ", "a", "Word", "'s", "é", "日", "7", ".", "<|endoftext|>", " ", "　", " ", "\x85", "\x1c", "\n", "\t", " ", "🙂", "ß", "̀", "я"]
+    texts = ["".join(pick.choices(signs, k=pick.randint(0, 30))) for _ in range(20_000)] + ["", " ", "a b", " a", "a "]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    whole = [[*e.ids, 0] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in token_files._encoded(pa.array(texts), tokenizer)] == whole
