@@ -24,6 +24,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -35,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventlake.llm.text import TextBlock, staged, text_blocks
+from eventlake.llm.text import staged, text_blocks
 from eventlake.sources.storage import read_table, scratch_dir
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -43,6 +44,8 @@ END_ID = 0  # closes every document
 FILE_BYTES = 16 << 20  # of token ids, before compression
 PART_BYTES = 64 << 20  # text that one task encodes
 BATCH_BYTES = 8 << 20
+PIECES_AT_ONCE = 4096
+REMEMBERED_PIECES = 1_000_000
 
 # Magic numbers of the seekable format: skippable frames, the seek table's own, and the end of the file.
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -100,44 +103,106 @@ class TokenFile:
         return plain
 
 
-def _pieces(block: TextBlock) -> np.ndarray:
-    """Where a block's texts can be cut without changing their tokens; each text's start is among them.
+def _goes_on(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether there is a single space at each place, between two characters that are not white space.
 
-    Byte-level splitting never joins a character to a single space after it, if
-    neither that character nor the one after the space is white space.
+    Byte-level splitting always cuts a text there.  Places lie at least three bytes from either end.
     """
-    data = block.data
-    at = np.flatnonzero(data[3:-1] == 0x20) + 3
     one, two, three, after = data[at - 1], data[at - 2], data[at - 3], data[at + 1]
     # Printable ASCII, and the first bytes of characters among which there is no white space.
     ends_word = ((one > 0x20) & (one < 0x7F)) | ((two >= 0xC3) & (two < 0xE0)) | ((three >= 0xE4) & (three < 0xF0))
     begins_word = ((after > 0x20) & (after < 0x7F)) | ((after >= 0xC3) & (after < 0xE0)) | (after >= 0xE4)
-    cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[at[ends_word & begins_word]] = True
-    cut[block.offsets] = True
-    return np.flatnonzero(cut)
+    return (data[at] == 0x20) & ends_word & begins_word
 
 
-def _encoded(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[bytes]:
-    """Each text's ids and the end id, as bytes; a null text is an empty one.
+def _ragged(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of values one after the other, and where each ends (with a 0 in front)."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
-    Texts repeat their words, so the library encodes each different piece of a block once.
+
+class Encoder:
+    """The library's tokens of many texts.
+
+    Texts repeat their words, so each different piece is encoded once and
+    remembered, until there are too many.
     """
-    for block in text_blocks(texts, BATCH_BYTES):
-        cuts = _pieces(block)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(block.data)))
-        coded = pieces.dictionary_encode()
-        found = [e.ids for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        known = np.fromiter(chain.from_iterable(found), np.dtype("<u4"), sizes.sum())
-        number = coded.indices.to_numpy()
-        counts, starts = sizes[number], (np.cumsum(sizes) - sizes)[number]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        ids = known[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
-        edges = ends[np.searchsorted(cuts, block.offsets)]
+
+    def __init__(self, vocabulary: str) -> None:
+        self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        # A token's text has one character for each byte that it stands for.
+        known = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(known.values()) + 1, dtype=np.int64)
+        self.token_bytes[list(known.values())] = [len(t) for t in known]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, dtype=np.int64)
+
+    def _remembered(self, pieces: pa.Array) -> np.ndarray:
+        """Place of each different piece among all pieces encoded so far; new ones are encoded."""
+        if len(self.places) > REMEMBERED_PIECES:
+            self._forget()
+        texts = pieces.to_pylist()
+        places = np.fromiter((self.places.get(t, -1) for t in texts), np.int64, len(texts))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = np.arange(len(new)) + len(self.places)
+            self.places.update(zip((texts[i] for i in new), places[new].tolist(), strict=True))
+            ids, ends = self._encode_pieces(pieces.take(pa.array(new)))
+            self.ends = np.concatenate([self.ends, ends[1:] + len(self.ids)])
+            self.ids = np.concatenate([self.ids, ids])
+        return places
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All pieces' ids in a row, and where each piece's end (with a 0 in front).
+
+        Pieces are encoded many at a time, as texts in which they follow each
+        other; how many ids each has follows from the bytes the ids stand for.
+        """
+        _, offsets, letters = pieces.buffers()
+        ends = np.frombuffer(offsets, np.int64)[pieces.offset : pieces.offset + len(pieces) + 1]
+        data = np.frombuffer(letters, np.uint8)
+        inside = np.flatnonzero((ends[:-1] >= 3) & (ends[:-1] < len(data) - 3))
+        alone = np.ones(len(pieces), dtype=bool)
+        alone[inside] = ~_goes_on(data, ends[inside])
+        # A new text begins where a piece can't follow the one before it, and after enough pieces.
+        alone[::PIECES_AT_ONCE] = True
+        first = np.append(np.flatnonzero(alone), len(pieces))
+        cuts = ends[first]
+        texts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), letters).to_pylist()
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.dtype("<u4"))
+        return ids, np.searchsorted(np.concatenate([[0], np.cumsum(self.token_bytes[ids])]), ends - ends[0])
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids and the end id, as bytes; a null text is an empty one."""
         closing = np.array([END_ID], "<u4").tobytes()
-        for lo, hi in zip(edges, edges[1:]):
-            yield ids[lo:hi].tobytes() + closing
+        for block in text_blocks(texts, BATCH_BYTES):
+            data = block.data
+            cut = np.zeros(len(data) + 1, dtype=bool)
+            spaces = np.flatnonzero(data[3:-3] == 0x20) + 3
+            cut[spaces[_goes_on(data, spaces)]] = True
+            cut[block.offsets] = True
+            cuts = np.flatnonzero(cut)
+            if len(cuts) < 2:
+                yield from [closing] * len(block)
+                continue
+            coded = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
+            place = self._remembered(coded.dictionary)[coded.indices.to_numpy()]
+            ids, ends = _ragged(self.ids, self.ends[place], self.ends[place + 1] - self.ends[place])
+            edges = ends[np.searchsorted(cuts, block.offsets)]
+            for lo, hi in zip(edges, edges[1:]):
+                yield ids[lo:hi].tobytes() + closing
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> Encoder:
+    """A worker's encoder, kept from task to task."""
+    return Encoder(vocabulary)
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None, file_bytes: int = FILE_BYTES) -> None:
@@ -152,9 +217,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task's core is all it should use
-        tokenizer = Tokenizer.from_file(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = _encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
         part, number, size = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int] = []
         documents: list[bytes] = []
@@ -163,7 +226,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
             return pa.RecordBatch.from_arrays([pa.array([pack_file((part, number), doc_ids, documents)[:-4]], pa.binary())], names=["content"])
 
         for batch in batches:
-            for doc_id, plain in zip(batch.column("doc_id").to_pylist(), _encoded(batch.column("text"), tokenizer), strict=True):
+            for doc_id, plain in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
                 doc_ids.append(doc_id)
                 documents.append(plain)
                 size += len(plain)

@@ -74,6 +74,9 @@ def test_texts_encoded_piece_by_piece_have_the_tokens_of_whole_texts():
     pick = random.Random(6)
     signs = [" ", " ", " ", "a", "Word", "'s", "é", "日", "7", ".", "<|endoftext|>", " ", "　", " ", "\x85", "\x1c", "\n", "\t", " ", "🙂", "ß", "̀", "я"]
     texts = ["".join(pick.choices(signs, k=pick.randint(0, 30))) for _ in range(20_000)] + ["", " ", "a b", " a", "a "]
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    tokenizer = Tokenizer.from_file(vocabulary)
     whole = [[*e.ids, 0] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(x, "<u4").tolist() for x in token_files._encoded(pa.array(texts), tokenizer)] == whole
+    encoder = token_files.Encoder(vocabulary)
+    for _ in range(2):  # the second time from memory
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(texts))] == whole
