@@ -229,7 +229,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     texts = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
     packed = texts.mapInArrow(build, PACKED)
-    return packed.repartition(ranges, "range").sortWithinPartitions("range", "lang").mapInArrow(
+    return packed.repartitionById(ranges, F.col("range")).sortWithinPartitions("range", "lang").mapInArrow(
         unite, "lang string, phrase string, words int, weight bigint")
 
 
