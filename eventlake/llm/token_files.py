@@ -43,9 +43,9 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0  # closes every document
 FILE_BYTES = 16 << 20  # of token ids, before compression
 PART_BYTES = 64 << 20  # text that one task encodes
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 PIECES_AT_ONCE = 4096
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 500_000
 
 # Magic numbers of the seekable format: skippable frames, the seek table's own, and the end of the file.
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
