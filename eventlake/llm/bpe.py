@@ -8,7 +8,9 @@ words it has encoded, because texts repeat them.
 
 The vocabulary is a JSON file of the ``tokenizers`` library for byte-level BPE
 with word ends: text is normalised (NFC, lower case), split into letters,
-single digits and other signs, and white space is dropped.
+single digits and other signs, and white space is dropped.  Texts with
+characters that are newer than Python's Unicode tables are normalised and split
+by the library, whose tables decide what a letter is.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eventlake.sources.storage import read_table
 
@@ -137,6 +140,7 @@ class WordBpe:
         names = {i: t for t, i in (vocab | self.added).items()}
         self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.large_string())
         self.words = _Words(self)
+        self.library = Tokenizer.from_file(path)
 
     def encode_piece(self, piece: str) -> bytes:
         data = piece.encode("utf-8")
@@ -145,6 +149,10 @@ class WordBpe:
 
     def _plain(self, text: str) -> bytes:
         if not text.isascii():
+            if any(unicodedata.category(c) == "Cn" for c in set(text)):
+                text = self.library.normalizer.normalize_str(text)
+                pieces = [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
+                return b"".join(map(self.encode_piece, pieces))
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         text = text.lower()
         chunks = re.split(f"[{_SPACES}]+", text) if _ODD_SPACE.search(text) else text.split()

@@ -77,6 +77,17 @@ def test_encoding_matches_the_tokenizers_library(docs, empty, rows):
     assert bpe.encode(empty, path).count() == 0
 
 
+def test_every_kind_of_character_is_encoded_as_by_the_library():
+    from tokenizers import Tokenizer
+
+    path = bpe.default_vocabulary()
+    codec, library = bpe.WordBpe(path), Tokenizer.from_file(path)
+    newer = [0x1C89, 0xA7CB, 0x10D50, 0x10D70, 0x13460, 0x16EA0, 0x1E5F1, 0x323B0, 0x3FFFF]
+    for code in [*range(0x80, 0xD800, 7), *range(0xE000, 0x20000, 31), *newer]:
+        text = f"Don't a{chr(code)}B{chr(code)} 12"
+        assert np.frombuffer(codec.encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids, hex(code)
+
+
 def test_shared_lines_stay_in_the_last_document(spark, docs, empty, rows):
     key = lambda line: _lower(line.strip(" \t\n\x0b\x0c\r"))
     holders: dict[str, set] = {}
