@@ -43,10 +43,12 @@ def filter_event_date(df: DataFrame, day: str | date, timestamp_col: str = "time
     """Keep rows whose time text starts with the given calendar date.
 
     The date is read from the text before any zone conversion, so an event
-    written with an offset stays on the day its text names.
+    written with an offset stays on the day its text names.  The prefix test
+    lets the scan skip row groups; the date test is exact.
     """
-    target = F.to_date(F.lit(str(day)), "yyyy-MM-dd")
-    return df.where(event_date(F.col(timestamp_col)) == target)
+    target = date.fromisoformat(str(day))
+    time = F.col(timestamp_col)
+    return df.where(time.startswith(target.isoformat()) & (event_date(time) == F.lit(target)))
 
 
 def _quote(name: str) -> str:

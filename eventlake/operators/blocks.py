@@ -2,37 +2,29 @@
 
 A running sum or maximum over an order can't be split by hash; it is split
 instead into blocks of consecutive values, computed within each block, and
-stitched together with a small table holding one row per block.  Cutting at
-approximate quantiles of the ordering column keeps blocks of similar size,
-so a burst of values (a busy minute, a busy account) is spread over several
-blocks.  Equal values always share a block.
+stitched together with a small table holding one row per block.  Blocks are
+ranges of similar size, so a burst of values (a busy minute, a busy account)
+is spread over several of them.  Equal values always share a block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default number of blocks; tables with one row per block stay this small.
-BLOCKS = 256
+from eventlake.sources.storage import stored
 
+# Rows of one block, which one task orders; tables with one row per block are a million times smaller than their input.
+BLOCK_ROWS = 1_000_000
 
-def _block_of(x: Column, bounds: list[int], lo: int, hi: int) -> Column:
-    """Number of ``bounds`` (sorted) that are <= x, as a binary search of CASE WHEN tests."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(x < F.lit(bounds[mid]), _block_of(x, bounds, lo, mid)).otherwise(_block_of(x, bounds, mid + 1, hi))
 
+def with_blocks(rows: DataFrame, column: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Adds ``_block``: numbers from 0 that rise with ``column``, one for about every ``block_rows`` rows.
 
-def quantile_blocks(rows: DataFrame, column: str, blocks: int = BLOCKS) -> Column:
-    """Block number (0 ..) of each row's integer ``column``, cut at approximate quantiles.
-
-    The bounds are computed once, in one pass over the column, and are
-    literals from then on, so every use of the blocks in a plan agrees.  Each
-    row finds its block with about log2(blocks) comparisons.
+    Nulls are in the last block.  Spark cuts the ranges from a sample, which
+    may differ when a lost task runs again, so the rows are written once and
+    every later step reads the same blocks.
     """
-    quantiles = [i / blocks for i in range(1, blocks)]
-    found = rows.agg(F.percentile_approx(column, quantiles, 10 * blocks)).collect()[0][0] or []
-    bounds = sorted({int(b) for b in found if b is not None})
-    return _block_of(F.col(column), bounds, 0, len(bounds))
+    blocks = max(1, -(-rows.count() // block_rows))
+    placed = rows.repartitionByRange(blocks, F.col(column).asc_nulls_last())
+    return stored(placed.withColumn("_block", F.spark_partition_id()), "blocks")

@@ -10,25 +10,18 @@ group's values are ever gathered in one place.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 from decimal import Decimal
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.parsing import event_date
-from eventlake.operators.blocks import quantile_blocks
+from eventlake.operators.blocks import with_blocks
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
 from eventlake.registry import Registry
 from eventlake.sources.storage import stored
 
-# The per-partition summaries below run in Python workers; ship this module's
-# code with them so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def current_rows(events: DataFrame, registry: Registry, domain: str, event_types=None) -> DataFrame:
     """Current version per (event type, event date, event_id) of a domain, with date parts."""
@@ -186,54 +179,20 @@ def approx_amount_quantiles(payments: DataFrame, accuracy: int = 10_000) -> Data
     return out.select("event_type", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def _heavy_hitter_summary(counters: int):
-    """Per-partition Misra-Gries summary of account counts.
-
-    Keeping ``counters`` entries under-counts any account by at most the
-    partition's rows / (counters + 1); summed over partitions the error stays
-    below N / (counters + 1).
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for batch in batches:
-            for account, n in batch["account"].dropna().value_counts().items():
-                counts[account] = counts.get(account, 0) + int(n)
-            if len(counts) > 4 * counters:
-                counts = _shrink(counts, counters)
-        counts = _shrink(counts, counters)
-        yield pd.DataFrame({"account": list(counts.keys()), "n": list(counts.values())}, columns=["account", "n"]).astype(
-            {"account": "object", "n": "int64"}
-        )
-
-    return summarise
-
-
-def _shrink(counts: dict, counters: int) -> dict:
-    """Misra-Gries step: subtract the (counters+1)-th largest count from all, drop the rest."""
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def approx_heavy_accounts(events: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def approx_heavy_accounts(events: DataFrame, share: float = 0.01, counters: int = 3000) -> DataFrame:
     """Accounts owning at least ``share`` of all rows, with estimated counts, in one pass.
 
-    Each task keeps a bounded heavy-hitter summary of its rows; only the
-    summaries, at most ``counters`` rows per task, are shuffled and summed.
-    A summed count is at most N / (counters + 1) below the true count, so
-    accounts whose summed count reaches ``share * N - N / (counters + 1)`` are
-    reported, with the midpoint of their possible range as the estimate.
-    N is the row count, which a Parquet scan answers from file footers.
+    Each task keeps frequent-item sketches of at most ``counters`` accounts,
+    one for each of 16 groups of accounts, so that sketches are merged by
+    several tasks.  A sketch counts an account too high by at most about
+    2.7 / ``counters`` of its group's rows and never too low, so no account with the share
+    is missed.  The row count is answered from Parquet file footers.
     """
-    total = events.count()
-    slack = total / (counters + 1)
-    rows = events.select(F.col("data.id").alias("account"))
-    summary = rows.mapInPandas(_heavy_hitter_summary(counters), "account string, n long")
-    merged = summary.groupBy("account").agg(F.sum("n").alias("n"))
-    heavy = merged.where(F.col("n") >= F.lit(share * total - slack))
-    return heavy.select("account", (F.col("n") + F.lit(slack / 2)).cast("double").alias("rows"))
+    least = share * events.count()
+    rows = events.select(F.col("data.id").alias("account")).where(F.col("account").isNotNull())
+    k = min(counters, math.ceil(2 / share))
+    tops = rows.groupBy(F.pmod(F.xxhash64("account"), F.lit(16))).agg(F.expr(f"approx_top_k(account, {k}, {counters})").alias("top"))
+    return tops.select(F.inline("top").alias("account", "n")).where(F.col("n") >= least).select("account", F.col("n").cast("double").alias("rows"))
 
 
 def sample_rows(table: DataFrame, fraction: float, seed: int, key: list[str]) -> DataFrame:
@@ -371,8 +330,7 @@ def account_balance_timeline(payments: DataFrame) -> DataFrame:
             - F.when(F.col("data_from") == F.col("leg.account"), amount).otherwise(F.lit(0))
         ).cast("decimal(11,2)").alias("delta"),
     ).where(F.col("account").isNotNull())
-    legs = legs.withColumn("_time", F.unix_micros("timestamp"))
-    legs = legs.withColumn("_block", quantile_blocks(legs, "_time"))
+    legs = with_blocks(legs, "timestamp")
     order = [F.col("timestamp"), F.col("event_id").asc_nulls_first(), F.col("event_type"), F.col("year"), F.col("month"), F.col("day")]
     within = legs.withColumn(
         "_within",

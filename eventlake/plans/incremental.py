@@ -24,7 +24,7 @@ from eventlake.operators.dedupe import latest_version
 from eventlake.operators.typed import EVENT_DATE, domain_rows, slice_rows
 from eventlake.plans.loads import read_domain_table
 from eventlake.registry import Registry
-from eventlake.sources.storage import NO_MARKERS, SLICE_COLUMNS, finish_swaps, replace_slices, write_slices
+from eventlake.sources.storage import NO_MARKERS, SLICE_COLUMNS, finish_swaps, replace_slices, stored, write_slices
 
 SLICE_KEY = list(SLICE_COLUMNS)
 
@@ -100,8 +100,11 @@ def merge_into_slices(
     """
     finish_swaps(spark, root)
     table = read_domain_table(spark, registry, domain, root)
-    batch = batch.select(*table.columns)
+    # Written once: the batch is read for its slices and again for the merge.
+    batch = stored(batch.select(*table.columns), "batch")
     touched = _slice_list(batch)
+    if not touched:
+        return MergeResult(root, [])
     keys = _slices_df(spark, touched)
     existing = table.join(keys, on=SLICE_KEY, how="left_semi")
     later = [c for c in table.columns if c not in ("timestamp", "event_id", "event_type", "year", "month", "day")]
@@ -141,9 +144,9 @@ def upsert_by_event_id(
         .where(F.col("n") > 1)
         .select("event_id")
     )
-    candidates = incoming.select("event_id").unionByName(repeated).distinct()
-    stored = table.join(candidates, "event_id", "left_semi").select(*cols).withColumn("_stored", F.lit(1))
-    rows = stored.unionByName(incoming.withColumn("_stored", F.lit(0)))
+    candidates = stored(incoming.select("event_id").unionByName(repeated).distinct(), "candidates")
+    present = table.join(candidates, "event_id", "left_semi").select(*cols).withColumn("_stored", F.lit(1))
+    rows = present.unionByName(incoming.withColumn("_stored", F.lit(0)))
     later = [c for c in cols if c not in ("event_id", "timestamp")] + ["_stored"]
     order = [F.col("timestamp").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in later]
     rank = F.row_number().over(Window.partitionBy("event_id").orderBy(*order))

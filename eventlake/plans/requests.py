@@ -66,16 +66,16 @@ def run_requests(
     checked = validate_requests(requests, registry).withColumn("day", load_date(F.col("load_date")))
     valid = checked.where("valid")
     wanted_daily = valid.where(~F.col("backfill")).select("domain", "event_type", "day").distinct()
-    wanted_types = valid.where(F.col("backfill")).select("domain", "event_type").distinct()
+    # Valid requests name registered types only, so this list is as short as the registry.
+    wanted_types = valid.where(F.col("backfill")).select("domain", "event_type").distinct().collect()
     per_slice = []
     for domain in registry.domains:
         daily_dates = wanted_daily.where(F.col("domain") == domain).select("event_type", F.col("day").alias(EVENT_DATE))
-        backfill_types = wanted_types.where(F.col("domain") == domain).select("event_type")
+        whole = [r.event_type for r in wanted_types if r.domain == domain]
         # Only rows of requested slices are de-duplicated: whole types for backfills, single dates for daily loads.
         typed = domain_rows(events, registry, domain)
-        needed = typed.join(backfill_types, "event_type", "left_semi").unionByName(
-            typed.join(daily_dates, ["event_type", EVENT_DATE], "left_semi").join(backfill_types, "event_type", "left_anti")
-        )
+        asked = typed.join(daily_dates.withColumn("_asked", F.lit(True)), ["event_type", EVENT_DATE], "left")
+        needed = asked.where(F.col("event_type").isin(whole) | F.col("_asked")).select(*typed.columns)
         seen = Observation(f"request_slices_{domain}_{uuid.uuid4().hex[:8]}")
         current = slice_rows(needed).observe(seen, F.collect_set(F.struct("event_type", "year", "month", "day")).alias("s"))
         write_slices(current, roots[domain])

@@ -63,14 +63,13 @@ def run_load_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         quarantine_invalid_events(batch, registry).write.mode("overwrite").options(**NO_MARKERS).parquet(
             f"{work}/quarantine/batch={batch_id}"
         )
         for domain in registry.domains:
-            rows = slice_form(domain_rows(batch, registry, domain))
-            if rows.isEmpty():
-                continue
-            merge_into_slices(spark, registry, domain, roots[domain], rows)
+            merge_into_slices(spark, registry, domain, roots[domain], slice_form(domain_rows(batch, registry, domain)))
+        batch.unpersist()
 
     query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return _run(query)

@@ -6,8 +6,8 @@ late when its event time lies more than ``delay`` before that mark.
 
 The high mark is a running maximum over the whole arrival order.  It is
 computed in two levels so that no task orders more than one block of
-arrivals: the arrival order is cut into blocks at approximate quantiles of
-the arrival time (so a burst of arrivals is split over several blocks), each
+arrivals: the arrival order is cut into blocks of about as many rows each
+(so a burst of arrivals is split over several blocks), each
 row takes the running maximum of the earlier rows of its block, and each
 block takes the maximum of all earlier blocks from a small table with one
 row per block.  Only rows that arrived at the very same instant always share
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.parsing import instant
-from eventlake.operators.blocks import quantile_blocks
+from eventlake.operators.blocks import with_blocks
 
 
 def high_marks(rows: DataFrame, event_time: str = "event_time", start_mark: Column | None = None) -> DataFrame:
@@ -29,13 +29,12 @@ def high_marks(rows: DataFrame, event_time: str = "event_time", start_mark: Colu
     ``start_mark`` carries a mark from rows seen before ``rows`` (a previous
     micro-batch); it counts as earlier than every row here.
     """
-    timed = rows.withColumn("_arrival", F.unix_micros("received_at"))
-    blocked = timed.withColumn("_block", quantile_blocks(timed, "_arrival"))
+    blocked = with_blocks(rows.withColumn("_arrival", F.unix_micros("received_at")), "_arrival")
     earlier_in_block = Window.partitionBy("_block").orderBy("_arrival").rangeBetween(Window.unboundedPreceding, -1)
     within = blocked.withColumn("_in_block", F.max(event_time).over(earlier_in_block))
     block_max = blocked.groupBy("_block").agg(F.max(event_time).alias("_block_max"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per block: a table of known, small size.
+    # One row per block, so a millionth of the input.
     prior = block_max.select("_block", F.max("_block_max").over(before).alias("_prior"))
     marks = within.join(F.broadcast(prior), "_block", "left")
     parts = [F.col("_prior"), F.col("_in_block")] + ([start_mark] if start_mark is not None else [])

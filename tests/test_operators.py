@@ -104,12 +104,13 @@ def test_latest_version_plan_limits_each_group_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_quantile_blocks_keep_order_and_split_a_burst(spark):
-    from eventlake.operators.blocks import quantile_blocks
+def test_blocks_keep_order_split_a_burst_and_grow_with_the_rows(spark):
+    from eventlake.operators.blocks import with_blocks
 
     values = [5] * 200 + list(range(1000, 1400)) + [9999] * 3
     df = spark.createDataFrame([(v,) for v in values], "v long")
-    rows = df.withColumn("b", quantile_blocks(df, "v", blocks=16)).collect()
+    assert {r._block for r in with_blocks(df, "v").collect()} == {0}
+    rows = with_blocks(df, "v", block_rows=len(values) // 16).withColumnRenamed("_block", "b").collect()
     block = {}
     for r in rows:
         assert block.setdefault(r.v, r.b) == r.b
