@@ -113,8 +113,10 @@ def drop_shared_lines(
         runs.add(lines.where(part))
         above = cut
 
+    # Stored, so that the documents of a very common line can be split over tasks.
+    settled = staged(spark, runs.settled(), "settled-lines")
     gone = (
-        lines.join(runs.settled(), "line").where(F.col("doc_id") < F.col("last_doc"))
+        lines.join(settled, "line").where(F.col("doc_id") < F.col("last_doc"))
         .groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
     )
     all_lines = _split(F.col("text"))

@@ -158,9 +158,10 @@ def judge(spark: SparkSession, docs: DataFrame, rules: QualityRules | None = Non
     failures = flagged.groupBy("host").agg(
         F.count(F.lit(1)).alias("n"), *(F.sum(F.col(f"fails_{r}").cast("long")).alias(r) for r in checks)
     )
-    enforced = host_rates(failures, list(checks)).select(
+    # Stored, so that Spark copies a short list of hosts, or splits the documents of a large one.
+    enforced = staged(spark, host_rates(failures, list(checks)).select(
         "host", *((F.col(r) >= rules.enforce_from).alias(f"enforce_{r}") for r in checks)
-    )
+    ), "host-rules")
     broken = F.array_compact(F.array(*(
         F.when(F.col(f"fails_{r}") & F.col(f"enforce_{r}"), F.lit(r)) for r in checks
     )))
