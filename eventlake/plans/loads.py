@@ -23,6 +23,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +44,6 @@ from eventlake.sources.storage import (
 # A load date as typed by a caller: year-month-day, month and day of one or two digits.
 LOAD_DATE_TEXT = re.compile(r"^\d{4}-\d{1,2}-\d{1,2}$")
 
-# Slice keys are brought to the driver only as a list bounded by the calendar
-# (dates x registered types); beyond this the report falls back to a shuffle join.
-MAX_BROADCAST_SLICES = 200_000
-
 
 def parse_load_date(value: str | date | None) -> date:
     """A real calendar date from ``yyyy-M-d`` text, or ValueError."""
@@ -237,25 +234,19 @@ def read_domain_table(
     return read_slices(spark, root, flat, HOURLY_SLICE_COLUMNS if hourly else SLICE_COLUMNS)
 
 
-# Up to this many slices, a read-back names them in a filter on the partition columns, which
-# Spark applies to directory names before listing files; beyond it, a semi-join selects them.
-MAX_FILTERED_SLICES = 1_000
-
-
 def written_rows(spark: SparkSession, registry: Registry, result: LoadResult) -> DataFrame:
-    """The rows a load left in the slices it wrote, read back from storage."""
+    """The rows a load left in the slices it wrote, read back from storage.
+
+    The values of each date part are a short list that Spark compares with
+    folder names before it lists files; the join then selects the very slices.
+    """
     table = read_domain_table(spark, registry, result.domain, result.root, result.hourly)
     if not result.slices:
         return table.limit(0)
-    if len(result.slices) <= MAX_FILTERED_SLICES:
-        names = ["event_type", "year", "month", "day"] + (["hour"] if result.hourly else [])
-        wanted = [
-            F.struct(*[F.lit(v).alias(n) for n, v in zip(names, (t, d.year, d.month, d.day, *rest))])
-            for t, d, *rest in result.slices
-        ]
-        return table.where(F.struct(*names).isin(wanted))
-    keys = _slice_keys(spark, result)
-    return table.join(keys, on=list(keys.columns), how="left_semi").select(*table.columns)
+    keys = _slice_keys(result)
+    for name in keys.column_names:
+        table = table.where(F.col(name).isin(keys[name].unique().to_pylist()))
+    return table.join(spark.createDataFrame(keys), on=keys.column_names, how="left_semi").select(*table.columns)
 
 
 def slice_report(spark: SparkSession, registry: Registry, result: LoadResult) -> DataFrame:
@@ -273,14 +264,11 @@ def slice_report(spark: SparkSession, registry: Registry, result: LoadResult) ->
     )
 
 
-def _slice_keys(spark: SparkSession, result: LoadResult) -> DataFrame:
-    if result.hourly:
-        rows = [(t, d.year, d.month, d.day, h) for t, d, h in result.slices]
-        keys = spark.createDataFrame(rows, "event_type string, year int, month int, day int, hour int")
-    else:
-        rows = [(t, d.year, d.month, d.day) for t, d in result.slices]
-        keys = spark.createDataFrame(rows, "event_type string, year int, month int, day int")
-    return F.broadcast(keys) if len(rows) <= MAX_BROADCAST_SLICES else keys
+def _slice_keys(result: LoadResult) -> pa.Table:
+    """The written slices, a row each; Spark knows the size of such a table when it chooses a join."""
+    rows = [(d.year, d.month, d.day, *hour, t) for t, d, *hour in result.slices]
+    kinds = [*[pa.int32()] * (len(result.slice_columns) - 1), pa.string()]
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=list(result.slice_columns))
 
 
 def table_columns(registry: Registry, domain: str, hourly: bool = False) -> list[str]:

@@ -11,7 +11,7 @@ replayed after a crash leaves the same tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +102,12 @@ def run_slice_counts_stream(stream: DataFrame, registry: Registry, output: str,
     return _run(query)
 
 
+ACCEPTED = (
+    "event_id string, event_type string, event_time timestamp, window_start timestamp, data_id string, "
+    "data_to string, data_from string, data_amount decimal(10,2), received_at timestamp, day date"
+)
+
+
 @dataclass
 class HourlyTotalsPaths:
     accepted: str
@@ -167,9 +173,9 @@ def run_hourly_totals_stream(
         flagged.where("late").select("event_id", "timestamp", "received_at", "lateness_seconds").write.mode(
             "overwrite"
         ).options(**NO_MARKERS).parquet(f"{paths.late}/batch_id={batch_id}")
-        payment_window_rows(flagged.where(~F.col("late")), registry).write.mode("overwrite").options(
-            **NO_MARKERS
-        ).parquet(f"{paths.accepted}/batch_id={batch_id}")
+        payment_window_rows(flagged.where(~F.col("late")), registry).withColumn("day", F.to_date("window_start")).write.mode(
+            "overwrite"
+        ).partitionBy("day").options(**NO_MARKERS).parquet(f"{paths.accepted}/batch_id={batch_id}")
         seen = flagged.agg(F.max("event_time")).collect()[0][0]
         flagged.unpersist()
         after = max([m for m in (before, seen) if m is not None], default=None)
@@ -207,15 +213,20 @@ def _emit(
     upto: datetime | None,
     tag: str,
 ) -> None:
-    """Write the totals of windows closing in (after, upto]; unbounded ends when None."""
+    """Write the totals of windows closing in (after, upto]; unbounded ends when None.
+
+    Accepted rows are stored by the day of their window, and only days near
+    the closing windows are read, however long the stream has run.
+    """
     if not _exists(spark, paths.accepted):
         return
     closes = F.col("window_start") + F.expr(f"INTERVAL {delay_hours + 1} HOURS")
-    accepted = spark.read.parquet(paths.accepted).drop("batch_id")
+    accepted = spark.read.schema(ACCEPTED).parquet(paths.accepted)
+    wait = timedelta(hours=delay_hours + 1)
     if after is not None:
-        accepted = accepted.where(closes > F.lit(after))
+        accepted = accepted.where((closes > F.lit(after)) & (F.col("day") >= F.lit((after - wait).date() - timedelta(days=1))))
     if upto is not None:
-        accepted = accepted.where(closes <= F.lit(upto))
+        accepted = accepted.where((closes <= F.lit(upto)) & (F.col("day") <= F.lit((upto - wait).date() + timedelta(days=1))))
     # Each emission has its own folder, so replaying a batch replaces what it emitted.
     hourly_totals(accepted).write.mode("overwrite").options(**NO_MARKERS).parquet(f"{paths.totals}/emitted={tag}")
 
