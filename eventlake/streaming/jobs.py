@@ -173,9 +173,11 @@ def run_hourly_totals_stream(
         flagged.where("late").select("event_id", "timestamp", "received_at", "lateness_seconds").write.mode(
             "overwrite"
         ).options(**NO_MARKERS).parquet(f"{paths.late}/batch_id={batch_id}")
-        payment_window_rows(flagged.where(~F.col("late")), registry).withColumn("day", F.to_date("window_start")).write.mode(
-            "overwrite"
-        ).partitionBy("day").options(**NO_MARKERS).parquet(f"{paths.accepted}/batch_id={batch_id}")
+        accepted = payment_window_rows(flagged.where(~F.col("late")), registry).withColumn("day", F.to_date("window_start"))
+        # Rebalanced by day, so that a batch adds few files to each day, however many tasks flagged its rows.
+        accepted.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").options(**NO_MARKERS).parquet(
+            f"{paths.accepted}/batch_id={batch_id}"
+        )
         seen = flagged.agg(F.max("event_time")).collect()[0][0]
         flagged.unpersist()
         after = max([m for m in (before, seen) if m is not None], default=None)

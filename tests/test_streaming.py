@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from eventlake.operators.blocks import with_blocks
 from eventlake.plans import loads
 from eventlake.registry import Registry
 from eventlake.streaming import jobs, lateness
@@ -115,6 +116,23 @@ def test_hourly_totals_stream_sets_late_rows_aside(spark, folder):
     assert [r.event_id for r in spark.read.parquet(paths.late).collect()] == ["d"]
 
 
+def test_hourly_totals_stream_adds_one_file_to_a_day(spark, folder, monkeypatch):
+    start = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    times = [start + dt.timedelta(hours=i) for i in range(48)]
+    events = log(spark, [payment(f"e{i}", t.strftime("%Y-%m-%dT%H:%M:%S"), received=t) for i, t in enumerate(times)])
+    _deliver(events, f"{folder}/source", ["true"])
+    monkeypatch.setattr(lateness, "with_blocks", lambda rows, column: with_blocks(rows, column, block_rows=6))
+    paths = jobs.HourlyTotalsPaths(f"{folder}/acc", f"{folder}/late", f"{folder}/marks", f"{folder}/totals")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small rows stay spread over tasks, as large ones do
+    try:
+        jobs.run_hourly_totals_stream(jobs.file_stream(spark, f"{folder}/source", LOG_SCHEMA), REG, paths, f"{folder}/ck")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    accepted = spark.read.parquet(paths.accepted)
+    assert accepted.count() == 48
+    assert len(accepted.inputFiles()) == 2
+
+
 def test_json_ingest_processes_each_file_once_across_a_restart(spark, folder):
     # Made-up delivered lines, one broken, for the test.
     lines = [(1, "f1", 1, '{"event_id": "a", "domain": "account", "data": {"id": 5}}'),
