@@ -36,6 +36,16 @@ def test_components_of_paths_cycles_and_self_loops(spark):
     assert got == _brute(pairs)
 
 
+def test_a_round_joins_every_linked_account_with_another(spark):
+    pairs = [(i, 1000) for i in range(1, 60)]                 # many small ids around a large one
+    pairs += [(2000 + i, 2001 + i) for i in range(40)]        # a path
+    links = spark.createDataFrame(pairs, "a long, b long")
+    sizes = {}
+    for r in graph.tree_roots(links).collect():
+        sizes[r.root] = sizes.get(r.root, 0) + 1
+    assert sum(sizes.values()) == 101 and min(sizes.values()) >= 2
+
+
 def test_components_run_reads_only_integer_accounts(spark, tables):
     payments = runs._payments(spark, tables)
     pairs = [(int(r.a), int(r.b)) for r in graph.payment_links(payments).collect()]
