@@ -20,7 +20,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -140,7 +140,12 @@ class WordBpe:
         names = {i: t for t, i in (vocab | self.added).items()}
         self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.large_string())
         self.words = _Words(self)
-        self.library = Tokenizer.from_file(path)
+        self.path = path
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizers library's own reading of the vocabulary, loaded when a text first needs it."""
+        return Tokenizer.from_file(self.path)
 
     def encode_piece(self, piece: str) -> bytes:
         data = piece.encode("utf-8")

@@ -243,6 +243,20 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, odd_tables):
     assert 0 < left.count() < docs.count()
 
 
+def test_pipeline_tasks_hold_one_vocabulary_each(spark, docs, rows):
+    import corpus_pipeline
+
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert tokens.count() == len(rows)
+
+
+def test_the_library_is_loaded_only_for_texts_that_need_it():
+    codec = bpe.WordBpe(bpe.default_vocabulary())
+    codec.encode("Plain words, été")
+    assert "library" not in vars(codec)
+
+
 def test_host_rules_never_match_inside_a_query_or_fragment(spark):
     urls = ["http://x.org?u=www.net/es/", "http://foo.net?x=a.com/", "http://x.org#a.net/fr/", "http://a.net/es/?b"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
