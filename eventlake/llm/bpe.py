@@ -3,8 +3,8 @@
 Every word starts as one token per byte.  A segment tree holds the merge rank
 of each adjacent pair of tokens; its root names the leftmost pair of lowest
 rank, that pair is merged, and the two or three leaves it touches are updated
-in logarithmic time, until no pair can be merged.  Each worker remembers the
-words it has encoded, because texts repeat them.
+in logarithmic time, until no pair can be merged.  Each worker remembers a
+bounded number of the words it has encoded, because texts repeat them.
 
 The vocabulary is a JSON file of the ``tokenizers`` library for byte-level BPE
 with word ends: text is normalised (NFC, lower case), split into letters,
@@ -34,7 +34,8 @@ from eventlake.sources.storage import read_table
 
 NO_PAIR = 1 << 62
 SLICE_ROWS = 512
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
+LONGEST_REMEMBERED = 64
 
 # White space of the splitting rule; str.split() also splits at \x1c-\x1f.
 _SPACES = r"\t-\r \x85\xa0  -     　"
@@ -100,6 +101,8 @@ class _Words(dict):
     """Remembered words: text without white space -> its ids as int32 bytes.
 
     When full, the words become the older generation; those met again return.
+    Only single words are kept: words with signs around them are rarely met
+    again, and long runs of letters would take memory without a bound.
     """
 
     def __init__(self, codec: WordBpe) -> None:
@@ -107,17 +110,16 @@ class _Words(dict):
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
+        if (found := self.older.pop(chunk, None)) is None:
+            pieces = _PIECE.findall(chunk)
+            if len(pieces) != 1 or pieces[0] != chunk:
+                return b"".join([self[p] for p in pieces])
+            found = self.codec.encode_piece(chunk)
+            if len(chunk) > LONGEST_REMEMBERED:
+                return found
         if len(self) >= REMEMBERED_WORDS:
             self.older = dict(self)
             self.clear()
-        if (found := self.older.get(chunk)) is not None:
-            self[chunk] = found
-            return found
-        pieces = _PIECE.findall(chunk)
-        if len(pieces) == 1 and pieces[0] == chunk:
-            found = self.codec.encode_piece(chunk)
-        else:
-            found = b"".join([self[p] for p in pieces])
         self[chunk] = found
         return found
 
@@ -190,24 +192,29 @@ def _codec(path: str) -> WordBpe:
     return WordBpe(path)
 
 
-def _with_column(df: DataFrame, given: str, made: str, kind: str, convert: str, path: str) -> DataFrame:
-    """Add one column computed from another by a codec method, a few hundred rows at a time."""
-    kept = [c for c in df.columns if c != made]
+# Column read, column made, its type, and the codec's method.
+_ENCODE = ("text", "ids", "array<int>", "encode_all")
+_DECODE = ("ids", "decoded", "string", "decode_all")
+
+
+def _with_columns(df: DataFrame, steps: list[tuple[str, str, str, str]], path: str) -> DataFrame:
+    """Add columns that codec methods compute, one after the other, a few hundred rows at a time."""
+    made = [name for _, name, _, _ in steps]
+    kept = [c for c in df.columns if c not in made]
     rows = df.select(*kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(path)
         for batch in batches:
             for lo in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(lo, SLICE_ROWS)
-                # A fresh copy: slices of nested columns keep offsets into the whole batch.
-                column = pa.concat_arrays([part.column(given)])
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, getattr(codec, convert)(column)], names=[*kept, made]
-                )
+                columns = dict(zip(kept, batch.slice(lo, SLICE_ROWS).columns, strict=True))
+                for given, name, _, convert in steps:
+                    # A fresh copy: slices of nested columns keep offsets into the whole batch.
+                    columns[name] = getattr(codec, convert)(pa.concat_arrays([columns[given]]))
+                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(run, f"{fields}, {made} {kind}")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema]
+    return rows.mapInArrow(run, ", ".join(fields + [f"{name} {kind}" for _, name, kind, _ in steps]))
 
 
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -217,12 +224,20 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     text has no tokens.  Every row is encoded by itself, whole, so repeated
     rows and extra columns pass through; a column named ids is replaced.
     """
-    return _with_column(docs, "text", "ids", "array<int>", "encode_all", vocabulary)
+    return _with_columns(docs, [_ENCODE], vocabulary)
 
 
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
     """Add decoded, the text that the column ids stands for (null ids: null)."""
-    return _with_column(tokens, "ids", "decoded", "string", "decode_all", vocabulary)
+    return _with_columns(tokens, [_DECODE], vocabulary)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Add ids and decoded, as encode and then decode do.
+
+    Both steps share one Python worker, and so one vocabulary, in each task.
+    """
+    return _with_columns(docs, [_ENCODE, _DECODE], vocabulary)
 
 
 def encode_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -233,8 +248,7 @@ def encode_documents(spark: SparkSession, tables_dir: str, vocabulary: str | Non
     """
     vocabulary = vocabulary or default_vocabulary()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    both = decode(encode(docs, vocabulary).drop("text"), vocabulary)
-    return both.select(
+    return encode_and_decode(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

@@ -251,6 +251,27 @@ def test_pipeline_tasks_hold_one_vocabulary_each(spark, docs, rows):
     assert tokens.count() == len(rows)
 
 
+def test_encoding_and_decoding_share_one_worker(spark, docs, tables):
+    digests = bpe.encode_documents(spark, tables)
+    assert digests._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    path = bpe.default_vocabulary()
+    apart = bpe.decode(bpe.encode(docs, path), path)
+    together = bpe.encode_and_decode(docs, path)
+    assert together.schema == apart.schema
+    assert sorted(together.collect(), key=repr) == sorted(apart.collect(), key=repr)
+
+
+def test_few_words_are_remembered(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 10)
+    codec = bpe.WordBpe(bpe.default_vocabulary())
+    words = [chr(97 + i) * 3 for i in range(26)]
+    first = codec.encode(" ".join(words))
+    assert len(codec.words) <= 10 and len(codec.words.older) <= 10
+    assert codec.encode(" ".join(words)) == first == b"".join(map(codec.encode, words))
+    codec.encode("(zzz), " + "long" * 100)
+    assert not {"(zzz),", "long" * 100} & (codec.words.keys() | codec.words.older.keys())
+
+
 def test_the_library_is_loaded_only_for_texts_that_need_it():
     codec = bpe.WordBpe(bpe.default_vocabulary())
     codec.encode("Plain words, été")
